@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from billwise.session import checkpoint_root
+
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in the low 33 bits
 
 
@@ -23,6 +25,7 @@ def number_rows(df: DataFrame, order: list[Column], start: int | Column = 1,
     the positions are fixed before offsets are computed from them; a lost
     executor then recomputes nothing inconsistent.
     """
+    checkpoint_root(df.sparkSession)
     sorted_rows = (df.orderBy(*order)
                    .withColumn("_mono", F.monotonically_increasing_id())
                    .checkpoint(eager=True))
