@@ -78,15 +78,15 @@ def parse_date(text: Column) -> Column:
     """Parse ISO ``yyyy-MM-dd`` or day-first ``dd/MM/yyyy`` text; invalid dates give NULL."""
     trimmed = F.btrim(text, F.lit(" "))
     return (F.when(trimmed.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
-                   F.try_to_date(trimmed, F.lit("yyyy-MM-dd")))
+                   F.try_to_date(trimmed, "yyyy-MM-dd"))
             .when(trimmed.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"),
-                  F.try_to_date(trimmed, F.lit("dd/MM/yyyy"))))
+                  F.try_to_date(trimmed, "dd/MM/yyyy")))
 
 
 def parse_iso_date(text: Column) -> Column:
     trimmed = F.btrim(text, F.lit(" "))
     return F.when(trimmed.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
-                  F.try_to_date(trimmed, F.lit("yyyy-MM-dd")))
+                  F.try_to_date(trimmed, "yyyy-MM-dd"))
 
 
 def parse_clock_timestamp(text: Column) -> Column:
