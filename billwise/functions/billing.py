@@ -121,12 +121,20 @@ def uniform_draw(seed: int, salt: str, key: Column) -> Column:
 
 
 def pick_by_weight(u: Column, categories: list[tuple[str, float]]) -> Column:
-    """The first category whose cumulative (normalised) weight exceeds ``u``."""
+    """The first category whose cumulative (normalised) weight exceeds ``u`` in [0, 1).
+
+    The last category with a positive weight closes at exactly 1, so
+    rounding in the running sum can never leave a draw unassigned.
+    """
     total = float(sum(w for _, w in categories))
+    last = max(i for i, (_, w) in enumerate(categories) if w > 0)
     cumulative = 0.0
     expr = None
-    for name, weight in categories:
+    for i, (name, weight) in enumerate(categories):
         cumulative += weight / total
-        cond = u < F.lit(cumulative)
+        bound = 1.0 if i == last else cumulative
+        cond = u < F.lit(bound)
         expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
+        if i == last:
+            break
     return expr
