@@ -139,7 +139,8 @@ def raw_snapshot_append(spark: SparkSession, tables_root: str, as_of: dt.datetim
     for name in schemas.CLEAN_TABLES:
         snapshot = ops.stamp_upload(ops.to_raw_types(name, ops.clean_rows(t.get(name))).distinct(), stamp)
         files.overwrite_sink(snapshot, f"{raw_root}/{name}", partition_by=[ops.STAMP])
-        written = (spark.read.parquet(f"{raw_root}/{name}")
+        # Read with the declared schema: an empty snapshot writes no partition file.
+        written = (spark.read.schema(snapshot.schema).parquet(f"{raw_root}/{name}")
                    .where(F.col(ops.STAMP) == F.lit(stamp).cast("timestamp_ntz")))
         counts.append(written.agg(F.lit(name).alias("table_name"),
                                   F.lit(stamp).cast("timestamp_ntz").alias("date_of_upload"),
