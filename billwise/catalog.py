@@ -10,6 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from billwise.plans import billing, checks, customers, dashboard, deliveries, layers, loads, reports, sampling
+from billwise.streaming import feeds, monitor
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -21,6 +22,7 @@ JOBS: dict[str, Job] = {
     "price_charges": billing.price_charges,
     "charge_counter": billing.charge_counter,
     "billed_minutes": billing.billed_minutes,
+    "sms_segments": billing.sms_segments,
     "normalize_usage": billing.normalize_usage,
     "eligible_subscriptions": billing.eligible_subscriptions,
     "product_rates": billing.product_rates,
@@ -96,6 +98,11 @@ JOBS: dict[str, Job] = {
     "fit_category_weights": sampling.fit_category_weights,
     "fit_payment_mixture": sampling.fit_payment_mixture,
     "synthetic_usage_volume": sampling.synthetic_usage_volume,
+    "usage_rating_stream": feeds.usage_rating_stream,
+    "charge_pricing_stream": feeds.charge_pricing_stream,
+    "payment_append_stream": feeds.payment_append_stream,
+    "subscriber_file_stream": feeds.subscriber_file_stream,
+    "arrival_counts_stream": monitor.arrival_counts_stream,
 }
 
 # Reference SQL (DuckDB dialect, input tables as views under their own names).
@@ -178,4 +185,9 @@ REFERENCE_SQL: dict[str, str] = {
     "sample_in_range": sampling.SAMPLE_IN_RANGE_SQL,
     "sample_mixture": sampling.SAMPLE_MIXTURE_SQL,
     "fit_category_weights": sampling.FIT_CATEGORY_WEIGHTS_SQL,
+    "usage_rating_stream": feeds.USAGE_RATING_STREAM_SQL,
+    "charge_pricing_stream": feeds.CHARGE_PRICING_STREAM_SQL,
+    "payment_append_stream": feeds.PAYMENT_APPEND_STREAM_SQL,
+    "subscriber_file_stream": feeds.SUBSCRIBER_FILE_STREAM_SQL,
+    "arrival_counts_stream": monitor.ARRIVAL_COUNTS_STREAM_SQL,
 }

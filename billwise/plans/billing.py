@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from billwise.functions import billing
 from billwise.operators import rating
 from billwise.operators.arrivals import earliest_arrival
+from billwise.operators.sampling import DEFAULT_SEED, sms_text_segments
 from billwise.plans.common_sql import (FIRST_CHARGES, FIRST_EVENTS, FIRST_PAYMENTS,
                                        PRICED_CHARGES, RATED_EVENTS, with_ctes)
 from billwise.sources.tables import Tables
@@ -72,6 +73,19 @@ SELECT event_id_pk, duration, CAST(trunc(duration / 60) AS INTEGER) + 1 AS bille
 FROM first_events WHERE event_type = 'call'"""
 
 
+def sms_segments(spark: SparkSession, tables_root: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """SMS records with a message length and the segments it bills, beside the delivered count.
+
+    The usage feed carries no message text, so the length is the seeded
+    stand-in the volume sampler draws per event id; ``agrees`` shows whether
+    the delivered ``number_of_sms`` matches the segment rule for it.
+    """
+    sms = first_events(Tables(spark, tables_root)).where(F.col("event_type") == "sms")
+    return (sms_text_segments(sms.select("event_id_pk", "number_of_sms"), "event_id_pk", seed)
+            .select("event_id_pk", "message_length", "sms_segments", "number_of_sms",
+                    F.col("number_of_sms").eqNullSafe(F.col("sms_segments")).alias("agrees")))
+
+
 def normalize_usage(spark: SparkSession, tables_root: str) -> DataFrame:
     """Usage records with only the measures that belong to their type."""
     ev = rating.normalize_usage(first_events(Tables(spark, tables_root)))
