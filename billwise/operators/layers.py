@@ -105,9 +105,8 @@ def snapshot_history(raw: DataFrame, key: str = "customer_id",
             .select(key, "valid_from", "valid_to", *keep))
 
 
-def validate_for_load(name: str, rows: DataFrame,
-                      parents: list[tuple[str, DataFrame, str]]) -> tuple[DataFrame, DataFrame]:
-    """Split a table's distinct rows into (accepted, rejected with ``reason``).
+def judge_for_load(name: str, rows: DataFrame, parents: list[tuple[str, DataFrame, str]]) -> DataFrame:
+    """A table's distinct rows with ``reason``: empty when accepted, else why it is rejected.
 
     A row is rejected when a required column is NULL, when its key is
     carried by two or more differing rows (all are rejected), or when a
@@ -126,10 +125,18 @@ def validate_for_load(name: str, rows: DataFrame,
         checked = checked.join(keys, F.col(column) == F.col(flag), "left")
         reasons.append(F.when(F.col(column).isNotNull() & F.col(flag).isNull(), F.lit(f"orphan:{column}")))
     reason = F.concat_ws(",", F.filter(F.array(*reasons), lambda x: x.isNotNull()))
-    judged = checked.withColumn("reason", reason).select(*rows.columns, "reason")
-    accepted = judged.where(F.col("reason") == "").drop("reason")
-    rejected = judged.where(F.col("reason") != "")
-    return accepted, rejected
+    return checked.withColumn("reason", reason).select(*rows.columns, "reason")
+
+
+def split_judged(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(accepted rows without ``reason``, rejected rows with it)."""
+    return judged.where(F.col("reason") == "").drop("reason"), judged.where(F.col("reason") != "")
+
+
+def validate_for_load(name: str, rows: DataFrame,
+                      parents: list[tuple[str, DataFrame, str]]) -> tuple[DataFrame, DataFrame]:
+    """Split a table's distinct rows into (accepted, rejected with ``reason``)."""
+    return split_judged(judge_for_load(name, rows, parents))
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:

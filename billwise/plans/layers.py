@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -285,14 +286,20 @@ def bootstrap_clean_layer(spark: SparkSession, inputs: dict[str, DataFrame], cle
             continue
         rows = ops.clean_rows(inputs[name])
         parents = [(c, stored[p], k) for c, p, k in parents_of.get(name, [])]
-        accepted, rejected = ops.validate_for_load(name, rows, parents)
-        if name == "costed_event":
-            accepted = rating.rate_usage(accepted, stored["product_instance"], stored["product"]).drop("product_id")
-        elif name == "charge":
-            priced = rating.price_charges(accepted, stored["product_instance"], stored["product"])
-            accepted = rating.charge_counter(priced).drop("product_id")
-        files.overwrite_sink(accepted, target)
-        files.overwrite_sink(rejected, f"{quarantine_root}/{name}")
+        # Judged once and kept (spilling to disk) for both the clean and the quarantine write.
+        judged = ops.judge_for_load(name, rows, parents).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            accepted, rejected = ops.split_judged(judged)
+            if name == "costed_event":
+                accepted = rating.rate_usage(accepted, stored["product_instance"],
+                                             stored["product"]).drop("product_id")
+            elif name == "charge":
+                priced = rating.price_charges(accepted, stored["product_instance"], stored["product"])
+                accepted = rating.charge_counter(priced).drop("product_id")
+            files.overwrite_sink(accepted, target)
+            files.overwrite_sink(rejected, f"{quarantine_root}/{name}")
+        finally:
+            judged.unpersist()
         stored[name] = spark.read.parquet(target)
         report.append((name, stored[name].count(), spark.read.parquet(f"{quarantine_root}/{name}").count(), False))
     return spark.createDataFrame(report, "table_name string, loaded_rows bigint, rejected_rows bigint, skipped boolean")
