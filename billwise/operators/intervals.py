@@ -23,12 +23,19 @@ def coverage_gaps(periods: DataFrame, owner: str, start: str, end: str) -> DataF
     A running maximum of the ends seen so far marks where a new island
     starts; the stretch before it is a gap.  Time before the first island
     and after the last is not a gap.  Empty periods cover nothing.
+
+    Only the first period of each start date can open an island (any
+    earlier period with the same start already reaches past it), so the
+    periods are first reduced to the longest one per owner and start date.
+    That aggregation combines map-side, and each owner's window then holds
+    at most one row per distinct start date: its size is bounded by the
+    calendar, not by how many periods one owner has.
     """
     open_end = F.to_date(F.lit(_OPEN_END))
     p = (periods.where(F.col(end).isNull() | (F.col(end) > F.col(start)))
-         .select(F.col(owner).alias("_owner"), F.col(start).alias("_start"),
-                 F.coalesce(F.col(end), open_end).alias("_end")))
-    w = (Window.partitionBy("_owner").orderBy("_start", "_end")
+         .groupBy(F.col(owner).alias("_owner"), F.col(start).alias("_start"))
+         .agg(F.max(F.coalesce(F.col(end), open_end)).alias("_end")))
+    w = (Window.partitionBy("_owner").orderBy("_start")
          .rowsBetween(Window.unboundedPreceding, -1))
     reach = p.withColumn("_reach", F.max("_end").over(w))
     return (reach.where(F.col("_reach").isNotNull() & (F.col("_start") > F.col("_reach")))
