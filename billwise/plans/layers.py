@@ -259,6 +259,19 @@ WHERE pi.product_id_fk = 1 AND e.date_costed_event >= TIMESTAMP '2021-01-01'
 GROUP BY e.event_type"""
 
 
+def ensure_tables(spark: SparkSession, clean_root: str) -> list[str]:
+    """Create each of the six typed clean tables that does not exist yet, empty; return those created.
+
+    Existing tables are left as they are, whatever they hold.
+    """
+    created = []
+    for name, schema in schemas.CLEAN.items():
+        if _read_if_exists(spark, f"{clean_root}/{name}") is None:
+            spark.createDataFrame([], schema).write.mode("errorifexists").parquet(f"{clean_root}/{name}")
+            created.append(name)
+    return created
+
+
 def bootstrap_clean_layer(spark: SparkSession, inputs: dict[str, DataFrame], clean_root: str,
                           quarantine_root: str) -> DataFrame:
     """Load the six delivered tables into the clean layer, parents first, only into empty tables.
@@ -275,12 +288,13 @@ def bootstrap_clean_layer(spark: SparkSession, inputs: dict[str, DataFrame], cle
         "charge": [("product_instance_id_fk", "product_instance", "product_instance_id_pk")],
         "payment": [("customer_id_fk", "subscriber", "customer_id")],
     }
+    ensure_tables(spark, clean_root)
     stored: dict[str, DataFrame] = {}
     report = []
     for name in schemas.CLEAN_TABLES:
         target = f"{clean_root}/{name}"
-        existing = _read_if_exists(spark, target)
-        if existing is not None and not existing.isEmpty():
+        existing = spark.read.parquet(target)
+        if not existing.isEmpty():
             stored[name] = existing
             report.append((name, 0, 0, True))
             continue

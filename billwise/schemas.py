@@ -123,3 +123,21 @@ ARRIVAL = "received_at"
 FACT_TABLES = ("costed_event", "charge", "payment")
 CLEAN_TABLES = ("product", "subscriber", "product_instance",
                 "costed_event", "charge", "payment")
+
+
+def _stored(schema: T.StructType, *extra: tuple[str, T.DataType]) -> T.StructType:
+    return T.StructType([f for f in schema.fields if f.name != ARRIVAL]
+                        + [T.StructField(n, t) for n, t in extra])
+
+
+# The six typed tables of the clean layer: inputs without the arrival stamp,
+# usage with its cost, charges with cost, recurring flag and counter.
+CLEAN = {
+    "product": PRODUCT,
+    "subscriber": SUBSCRIBER,
+    "product_instance": PRODUCT_INSTANCE,
+    "costed_event": _stored(COSTED_EVENT, ("cost", MONEY)),
+    "charge": _stored(CHARGE, ("cost", MONEY), ("event_type", T.BooleanType()),
+                      ("charge_counter", T.IntegerType())),
+    "payment": _stored(PAYMENT),
+}

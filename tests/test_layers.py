@@ -131,3 +131,12 @@ def test_create_only_refuses_an_existing_target(spark, data_dir, tmp_path):
     with pytest.raises(Exception):
         layers.create_only_copy(spark, f"{data_dir}/sf0.001", target)
     assert spark.read.parquet(target).count() == spark.read.parquet(f"{data_dir}/sf0.001/product.parquet").count()
+
+
+def test_ensure_tables_creates_typed_empty_tables_once(spark, tmp_path):
+    clean = str(tmp_path / "clean")
+    assert sorted(layers.ensure_tables(spark, clean)) == sorted(schemas.CLEAN_TABLES)
+    assert layers.ensure_tables(spark, clean) == []
+    for name in schemas.CLEAN_TABLES:
+        table = spark.read.parquet(f"{clean}/{name}")
+        assert table.isEmpty() and table.schema == schemas.CLEAN[name], name
