@@ -28,18 +28,32 @@ def read_stored(spark: SparkSession, path: str, schema) -> DataFrame:
         raise
 
 
+def _present(big_keys: DataFrame, key: str, small: DataFrame, small_key: str) -> DataFrame:
+    """The distinct values of ``small[small_key]`` that occur in ``big_keys[key]``.
+
+    The semi join keeps the large side on the probe side, so adaptive
+    execution can broadcast the small side (a batch's keys) once it has
+    measured it, and the large table is scanned, never shuffled.  The result
+    is no larger than the small side.
+    """
+    wanted = small.select(F.col(small_key).alias("_k")).where(F.col("_k").isNotNull()).distinct()
+    return (big_keys.select(F.col(key).alias("_k"))
+            .join(wanted, "_k", "left_semi").distinct())
+
+
 def new_arrivals(batch: DataFrame, key: str, stored: DataFrame, batch_id: int) -> DataFrame:
     """The batch's earliest row per id, minus ids stored by other batches."""
     stored_keys = stored.where(F.col(BATCH) != batch_id).select(key)
     first = earliest_arrival(batch, key)
-    return first.join(stored_keys, key, "left_anti")
+    already = _present(stored_keys, key, first, key)
+    return first.join(already, first[key] == already["_k"], "left_anti")
 
 
 def split_orphans(rows: DataFrame, fk: str, parent: DataFrame, parent_key: str) -> tuple[DataFrame, DataFrame]:
     """(rows whose ``fk`` has a parent, rows whose ``fk`` has none)."""
-    keys = parent.select(F.col(parent_key).alias("_parent")).distinct()
-    known = rows.join(keys, F.col(fk) == F.col("_parent"), "left_semi")
-    orphans = rows.join(keys, F.col(fk) == F.col("_parent"), "left_anti")
+    keys = _present(parent, parent_key, rows, fk)
+    known = rows.join(keys, F.col(fk) == F.col("_k"), "left_semi")
+    orphans = rows.join(keys, F.col(fk) == F.col("_k"), "left_anti")
     return known, orphans
 
 
