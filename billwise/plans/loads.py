@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -94,16 +95,23 @@ def _stored_schema(schema: T.StructType, extra: list[T.StructField]) -> T.Struct
     return T.StructType(fields + [T.StructField(inc.BATCH, T.IntegerType())])
 
 
+# Each loader keeps the batch's new rows (earliest arrival per id, stored ids
+# removed) while it writes them to the clean table and the quarantine, so the
+# batch is deduplicated once.
 def load_usage_batch(spark: SparkSession, batch: DataFrame, batch_id: int, product_instance: DataFrame,
                      product: DataFrame, clean: str, quarantine: str) -> None:
     """Rate one increment of usage and append its new ids to the clean table."""
     stored = inc.read_stored(spark, clean, _stored_schema(
         schemas.COSTED_EVENT, [T.StructField("cost", schemas.MONEY)]))
-    fresh = inc.new_arrivals(batch, "event_id_pk", stored, batch_id)
-    known, orphans = inc.split_orphans(fresh, "product_instance_id_fk", product_instance, "product_instance_id_pk")
-    rated = rating.rate_usage(known, product_instance, product).drop("product_id")
-    inc.write_batch(rated, clean, batch_id)
-    inc.write_batch(orphans.withColumn("reason", F.lit("unknown subscription")), quarantine, batch_id)
+    fresh = inc.new_arrivals(batch, "event_id_pk", stored, batch_id).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        known, orphans = inc.split_orphans(fresh, "product_instance_id_fk", product_instance,
+                                           "product_instance_id_pk")
+        rated = rating.rate_usage(known, product_instance, product).drop("product_id")
+        inc.write_batch(rated, clean, batch_id)
+        inc.write_batch(orphans.withColumn("reason", F.lit("unknown subscription")), quarantine, batch_id)
+    finally:
+        fresh.unpersist()
 
 
 def load_charge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, product_instance: DataFrame,
@@ -111,21 +119,28 @@ def load_charge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, prod
     """Price one increment of charges and append its new ids to the clean table."""
     stored = inc.read_stored(spark, clean, _stored_schema(schemas.CHARGE, [
         T.StructField("cost", schemas.MONEY), T.StructField("event_type", T.BooleanType())]))
-    fresh = inc.new_arrivals(batch, "charge_id_pk", stored, batch_id)
-    known, orphans = inc.split_orphans(fresh, "product_instance_id_fk", product_instance, "product_instance_id_pk")
-    priced = rating.price_charges(known, product_instance, product).drop("product_id")
-    inc.write_batch(priced, clean, batch_id)
-    inc.write_batch(orphans.withColumn("reason", F.lit("unknown subscription")), quarantine, batch_id)
+    fresh = inc.new_arrivals(batch, "charge_id_pk", stored, batch_id).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        known, orphans = inc.split_orphans(fresh, "product_instance_id_fk", product_instance,
+                                           "product_instance_id_pk")
+        priced = rating.price_charges(known, product_instance, product).drop("product_id")
+        inc.write_batch(priced, clean, batch_id)
+        inc.write_batch(orphans.withColumn("reason", F.lit("unknown subscription")), quarantine, batch_id)
+    finally:
+        fresh.unpersist()
 
 
 def load_payment_batch(spark: SparkSession, batch: DataFrame, batch_id: int, subscriber: DataFrame,
                        clean: str, quarantine: str) -> None:
     """Append one increment of payments, values unchanged, new ids only."""
     stored = inc.read_stored(spark, clean, _stored_schema(schemas.PAYMENT, []))
-    fresh = inc.new_arrivals(batch, "payment_id_pk", stored, batch_id)
-    known, orphans = inc.split_orphans(fresh, "customer_id_fk", subscriber, "customer_id")
-    inc.write_batch(known, clean, batch_id)
-    inc.write_batch(orphans.withColumn("reason", F.lit("unknown customer")), quarantine, batch_id)
+    fresh = inc.new_arrivals(batch, "payment_id_pk", stored, batch_id).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        known, orphans = inc.split_orphans(fresh, "customer_id_fk", subscriber, "customer_id")
+        inc.write_batch(known, clean, batch_id)
+        inc.write_batch(orphans.withColumn("reason", F.lit("unknown customer")), quarantine, batch_id)
+    finally:
+        fresh.unpersist()
 
 
 USAGE_COLUMNS = [f.name for f in schemas.COSTED_EVENT.fields if f.name != schemas.ARRIVAL] + ["cost"]
