@@ -29,16 +29,16 @@ def read_stored(spark: SparkSession, path: str, schema) -> DataFrame:
 
 
 def _present(big_keys: DataFrame, key: str, small: DataFrame, small_key: str) -> DataFrame:
-    """The distinct values of ``small[small_key]`` that occur in ``big_keys[key]``.
+    """The rows of ``big_keys`` whose ``key`` occurs in ``small[small_key]``, as ``_k``.
 
     The semi join keeps the large side on the probe side, so adaptive
     execution can broadcast the small side (a batch's keys) once it has
-    measured it, and the large table is scanned, never shuffled.  The result
-    is no larger than the small side.
+    measured it, and the large table is scanned, never shuffled.  Without
+    a broadcast it is an ordinary sort-merge semi join.  The result is used
+    only in semi and anti joins, so repeated keys need no distinct.
     """
-    wanted = small.select(F.col(small_key).alias("_k")).where(F.col("_k").isNotNull()).distinct()
-    return (big_keys.select(F.col(key).alias("_k"))
-            .join(wanted, "_k", "left_semi").distinct())
+    wanted = small.select(F.col(small_key).alias("_k")).where(F.col("_k").isNotNull())
+    return big_keys.select(F.col(key).alias("_k")).join(wanted, "_k", "left_semi")
 
 
 def new_arrivals(batch: DataFrame, key: str, stored: DataFrame, batch_id: int) -> DataFrame:
