@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections import defaultdict
 
 from billwise import schemas
@@ -198,3 +199,35 @@ def test_arrival_monitor_matches_brute_force(spark, tmp_path):
     for (name, _), at in first_seen.items():
         expected[(name, at.replace(minute=0, second=0))][1] += 1
     assert got == {k: tuple(v) for k, v in expected.items()}
+
+
+def test_csv_file_drop_ingests_each_file_name_once(spark, tmp_path):
+    root = write_tables(spark, tmp_path / "in", CATALOGUE)
+    landing, layer = tmp_path / "landing", str(tmp_path / "layer")
+    header = ",".join(schemas.SUBSCRIBER_COLUMNS)
+
+    def drop(folder, name, lines, at):
+        path = landing / folder / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        rows = []
+        for cid, first in lines:                      # invented people, one per line
+            values = {c: "" for c in schemas.SUBSCRIBER_COLUMNS}
+            values.update(customer_id=cid, first_name=first, last_name="Lee", gender="male",
+                          data_of_birth="03/04/1991")
+            rows.append(",".join(values[c] for c in schemas.SUBSCRIBER_COLUMNS))
+        path.write_text("\n".join([header, *rows]) + "\n")
+        os.utime(path, (at, at))
+
+    def run():
+        feeds.stream_deliveries(spark, feeds.delivery_file_stream(spark, str(landing)), root, layer)
+
+    drop("d1", "customers.csv", [("5", "Al"), ("6", "Bo"), ("6", "Bo"), ("1", "Cy")], 1_600_000_000)
+    run()
+    drop("d2", "customers.csv", [("7", "Di")], 1_600_003_600)         # same name again: skipped
+    drop("d2", "more.csv", [("5", "Ed"), ("8", " Fa ")], 1_600_003_600)
+    run()
+    run()                                                              # nothing new: nothing changes
+    got = {r.customer_id: r for r in deliveries.stored_deliveries(spark, layer).collect()}
+    assert sorted(got) == [5, 8]                     # 6 twice in one file, 1 already stored, 7 skipped
+    assert got[5].first_name == "Al" and got[8].first_name == " Fa "
+    assert got[5].data_of_birth == d("1991-04-03")
