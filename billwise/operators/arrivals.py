@@ -16,15 +16,15 @@ from billwise.schemas import ARRIVAL
 def earliest_arrival(df: DataFrame, key: str, arrival: str = ARRIVAL) -> DataFrame:
     """One row per ``key``: the row of its earliest ``arrival``.
 
-    Rows that share a key and arrival stamp are copies, so the choice among
-    them does not matter; the remaining columns still break ties so that a
-    recomputed task picks the same row.  ``row_number() ... = 1`` lets Spark
-    insert a partial group limit before the shuffle, so repeats are dropped
-    map-side and only one row per key and partition crosses the network.
+    Rows that share a key and arrival stamp are copies, so ordering by the
+    stamp alone is enough and any copy is the row.  Because the window
+    references only the key and the stamp, Catalyst still prunes every
+    column the caller does not use from the scan.  ``row_number() ... = 1``
+    lets Spark insert a partial group limit before the shuffle, so repeats
+    are dropped map-side and only one row per key and partition crosses the
+    network.
     """
-    order = [F.col(arrival).asc()] + [F.col(c).asc_nulls_first()
-                                      for c in df.columns if c not in (key, arrival)]
-    w = Window.partitionBy(key).orderBy(*order)
+    w = Window.partitionBy(key).orderBy(F.col(arrival).asc())
     return (df.withColumn("_arrival_rank", F.row_number().over(w))
             .where(F.col("_arrival_rank") == 1)
             .drop("_arrival_rank"))
