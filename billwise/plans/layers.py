@@ -312,10 +312,13 @@ def bootstrap_clean_layer(spark: SparkSession, inputs: dict[str, DataFrame], cle
                 accepted = rating.charge_counter(priced).drop("product_id")
             files.overwrite_sink(accepted, target)
             files.overwrite_sink(rejected, f"{quarantine_root}/{name}")
+            # Rating and numbering keep one row per accepted row, so the cached verdicts give both counts.
+            tally = {r["ok"]: r["n"] for r in judged.groupBy((F.col("reason") == "").alias("ok"))
+                     .agg(F.count(F.lit(1)).alias("n")).collect()}
         finally:
             judged.unpersist()
         stored[name] = spark.read.parquet(target)
-        report.append((name, stored[name].count(), spark.read.parquet(f"{quarantine_root}/{name}").count(), False))
+        report.append((name, tally.get(True, 0), tally.get(False, 0), False))
     return spark.createDataFrame(report, "table_name string, loaded_rows bigint, rejected_rows bigint, skipped boolean")
 
 
