@@ -175,3 +175,21 @@ JOIN product p ON pi.product_id_fk = p.product_id
 WHERE e.event_type IN ('call', 'sms', 'data')
   AND CASE e.event_type WHEN 'call' THEN p.cost_for_call WHEN 'sms' THEN p.cost_for_sms
       ELSE p.cost_for_data END IS NULL"""
+
+
+class LoadBlocked(RuntimeError):
+    """A blocking check found rows, so the load must not run."""
+
+
+def require_loadable(spark: SparkSession, tables_root: str) -> None:
+    """Run the three blocking checks; raise ``LoadBlocked`` naming each that returns a row.
+
+    Each check is only asked whether it has a row (a limit-1 job), so a
+    failing check costs no more than finding its first finding; the caller
+    can write the check's full result as a report when the load is blocked.
+    """
+    blocking = {"check_not_null": check_not_null, "check_primary_key": check_primary_key,
+                "check_foreign_keys": check_foreign_keys}
+    failing = [name for name, check in blocking.items() if not check(spark, tables_root).isEmpty()]
+    if failing:
+        raise LoadBlocked(f"load blocked by {', '.join(failing)} over {tables_root}")

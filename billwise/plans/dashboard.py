@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billwise.operators.arrivals import earliest_arrival
+from billwise.operators.layers import latest_snapshot
 from billwise.plans.common_sql import FIRST_CHARGES, FIRST_EVENTS, with_ctes
 from billwise.session import run_folder
 from billwise.sources.files import overwrite_sink
@@ -102,6 +103,24 @@ def dashboard_from_raw(spark: SparkSession, tables_root: str, target: str | None
     return spark.read.parquet(target)
 
 
+def dashboard_from_raw_layer(spark: SparkSession, raw_root: str, target: str | None = None) -> DataFrame:
+    """The dashboard rebuilt from a raw layer of stamped snapshots, the newest snapshot of every table.
+
+    ``raw_root`` holds the six raw tables as the snapshot job writes them,
+    partitioned by ``date_of_upload``.  Each is cut to its newest upload
+    before the joins (a filter on the partition column, so only that
+    partition is read), so the mart reflects one consistent copy of the
+    clean layer, whose facts are already stored once per id.
+    """
+    newest = {name: latest_snapshot(spark.read.parquet(f"{raw_root}/{name}")).drop("date_of_upload")
+              for name in ("subscriber", "product_instance", "product", "costed_event", "charge")}
+    customers = newest["subscriber"].withColumn("age", F.col("age").cast("string"))
+    target = target or f"{run_folder(spark, 'dashboard_from_raw_layer')}/datamart/dashboard"
+    overwrite_sink(dashboard(customers, newest["product_instance"], newest["product"],
+                             newest["costed_event"], newest["charge"]), target)
+    return spark.read.parquet(target)
+
+
 _DASHBOARD_SELECT = """SELECT s.customer_id, s.first_name, s.last_name, s.termination_date, s.email,
        {age} AS age, s.geo, s.msisdn, p.product_id, p.allowance_data, p.product_type,
        u.direction, u.event_type, u.calling_msisdn, u.date_costed_event AS event_date,

@@ -5,8 +5,11 @@ from __future__ import annotations
 import itertools
 import random
 
+import pytest
+
 from billwise.catalog import JOBS
 from billwise.operators.validation import exclusive_overlaps
+from billwise.plans.checks import LoadBlocked, require_loadable
 from tests.conftest import d, ts, write_tables
 
 TARIFF = {"product_id": 1, "product_name": "Plan", "product_category": "All-in", "product_type": "Tariff",
@@ -132,3 +135,15 @@ def test_overlap_matches_all_pairs_on_random_periods(spark):
         if (b[4] is None or a[3] < b[4]) and (a[4] is None or b[3] < a[4]):
             expected.add((min(a[0], b[0]), max(a[0], b[0])))
     assert got == expected
+
+
+def test_blocking_checks_stop_a_load(spark, tmp_path):
+    people = [{"customer_id": 1, "first_name": "Ann", "last_name": "Ray", "gender": "female"}]  # invented
+    good = write_tables(spark, tmp_path / "good", {"subscriber": people})
+    require_loadable(spark, good)
+    bad = write_tables(spark, tmp_path / "bad", {
+        "subscriber": people,
+        "payment": [{"payment_id_pk": 1, "customer_id_fk": 9, "received_at": ts("2021-01-01 00:00:00")}],
+    })
+    with pytest.raises(LoadBlocked, match="check_foreign_keys"):
+        require_loadable(spark, bad)

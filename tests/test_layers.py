@@ -12,6 +12,7 @@ from billwise.catalog import JOBS
 from billwise.functions.billing import whole_number
 from billwise.operators import layers as ops
 from billwise.plans import layers, loads
+from billwise.plans import dashboard as dash
 from billwise.plans.dashboard import _dashboard_inputs, latest_snapshot_customers
 from billwise.sources.tables import Tables
 from tests.conftest import bag, d, money, ts, write_tables
@@ -140,3 +141,37 @@ def test_ensure_tables_creates_typed_empty_tables_once(spark, tmp_path):
     for name in schemas.CLEAN_TABLES:
         table = spark.read.parquet(f"{clean}/{name}")
         assert table.isEmpty() and table.schema == schemas.CLEAN[name], name
+
+
+def test_dashboard_from_raw_layer_takes_each_tables_newest_snapshot(spark, tmp_path):
+    def tables(price, extra_event):                  # invented catalogue, customers and facts
+        return {
+            "product": [{"product_id": 1, "product_name": "Plan", "product_category": "All-in",
+                         "product_type": "Tariff", "recurrent": "regularly", "price": money(price),
+                         "allowance_data": "1GB"}],
+            "subscriber": PEOPLE,
+            "product_instance": [{"product_instance_id_pk": 10, "customer_id_fk": 1, "product_id_fk": 1},
+                                 {"product_instance_id_pk": 11, "customer_id_fk": 2, "product_id_fk": 1}],
+            "costed_event": [{"event_id_pk": 1, "product_instance_id_fk": 10, "event_type": "call",
+                              "date_costed_event": ts("2021-02-01 10:00:00"), "received_at": AT}]
+                            + ([{"event_id_pk": 2, "product_instance_id_fk": 10, "event_type": "sms",
+                                 "date_costed_event": ts("2021-02-02 10:00:00"), "received_at": AT}]
+                               if extra_event else []),
+            "charge": [{"charge_id_pk": 5, "product_instance_id_fk": 10, "date_charge": ts("2021-02-01 00:00:00"),
+                        "received_at": AT},
+                       {"charge_id_pk": 6, "product_instance_id_fk": 11, "date_charge": ts("2021-02-03 00:00:00"),
+                        "received_at": AT}],
+        }
+
+    raw = str(tmp_path / "raw")
+    old = write_tables(spark, tmp_path / "old", tables("9", False))
+    new = write_tables(spark, tmp_path / "new", tables("12", True))
+    layers.raw_snapshot_append(spark, old, dt.datetime(2021, 3, 1), raw).collect()
+    layers.raw_snapshot_append(spark, new, dt.datetime(2021, 3, 8), raw).collect()
+    got = dash.dashboard_from_raw_layer(spark, raw, str(tmp_path / "mart"))
+    t = Tables(spark, new)
+    expected = dash._dashboard_inputs(t, t.subscriber.withColumn(
+        "age", whole_number(F.col("age"), "int").cast("string")))
+    assert got.columns == dash.DASHBOARD_COLUMNS
+    assert bag(got.collect()) == bag(expected.collect())
+    assert got.count() == 3                           # two events x one charge, plus a charge without usage
