@@ -35,13 +35,17 @@ def build_session(master: str | None = None, app_name: str = "billwise",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    On a cluster this is the folder named by ``spark.checkpoint.dir``.  Only
-    when the session has none (a local test run) is a fresh local folder made
-    and registered.
+    This is the folder named by ``spark.checkpoint.dir``, which on a cluster
+    must be shared storage every executor can reach.  Only a local session
+    without one (a test run) gets a fresh local folder; a cluster session
+    without one is an error, since a machine-local folder would lose
+    checkpoints with the machine.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir")
     if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running billwise jobs")
         root = tempfile.mkdtemp(prefix="billwise-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
