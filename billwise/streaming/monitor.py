@@ -11,8 +11,13 @@ and one row per new id leave the batch.  A built-in streaming
 keeps an arbitrary row per id, not the earliest.  Instead each batch takes
 the minimum arrival per id and drops ids recorded by earlier batches; the
 ids it records are its own ``load_batch`` partition, so a replayed batch
-rewrites the same rows.  The per-batch counts are summed into the
-monitoring table, whose size is bounded by feeds times hours, not by rows.
+rewrites the same rows.
+
+Each batch's counts are kept partitioned by arrival month and batch, and
+the monitoring table is partitioned by arrival month.  A batch recomputes
+the totals of only the months it touched, from those months' folders, so
+its cost is bounded by a month of batches rather than the age of the
+stream, and a replay recomputes the same totals from the same counts.
 """
 
 from __future__ import annotations
@@ -33,8 +38,9 @@ _SEEN = T.StructType([T.StructField("table_name", T.StringType()), T.StructField
                       T.StructField(inc.BATCH, T.IntegerType())])
 _COUNTS = T.StructType([T.StructField("table_name", T.StringType()),
                         T.StructField("arrival_hour", T.TimestampNTZType()),
-                        T.StructField("rows_arrived", T.LongType()), T.StructField("new_ids", T.LongType()),
-                        T.StructField(inc.BATCH, T.IntegerType())])
+                        T.StructField("rows_arrived", T.LongType()), T.StructField("new_ids", T.LongType())])
+_DELTAS = T.StructType(_COUNTS.fields + [T.StructField("arrival_month", T.DateType()),
+                                         T.StructField(inc.BATCH, T.IntegerType())])
 
 
 def feed_arrivals(feed: DataFrame, table_name: str, key: str) -> DataFrame:
@@ -61,18 +67,39 @@ def hourly_counts(batch: DataFrame, seen_before: DataFrame) -> tuple[DataFrame,
     return counts, firsts.select("table_name", "id")
 
 
+_MONTH = "arrival_month"
+_NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _month_folders(root: str, months: list) -> list[str]:
+    return [f"{root}/{_MONTH}={m.isoformat() if m is not None else _NO_MONTH}" for m in months]
+
+
 def monitor_batch(spark: SparkSession, batch: DataFrame, batch_id: int, layer_root: str) -> None:
-    """Count one batch, record its new ids, and refresh the monitoring table."""
-    seen_path, counts_path = f"{layer_root}/seen_ids", f"{layer_root}/arrival_batches"
+    """Count one batch, record its new ids, and refresh the monitoring table's touched months."""
+    seen_path = f"{layer_root}/seen_ids"
+    counts_path, totals_path = f"{layer_root}/arrival_batches", f"{layer_root}/arrival_counts"
     other = F.col(inc.BATCH) != batch_id
     seen_before = inc.read_stored(spark, seen_path, _SEEN).where(other).select("table_name", "id")
     counts, new_ids = hourly_counts(batch, seen_before)
-    inc.write_batch(new_ids, seen_path, batch_id)
-    inc.write_batch(counts, counts_path, batch_id)
-    totals = (spark.read.parquet(counts_path).groupBy("table_name", "arrival_hour")
+    counts = counts.withColumn(_MONTH, F.trunc("arrival_hour", "month")).persist()
+    try:
+        inc.write_batch(new_ids, seen_path, batch_id)
+        (counts.withColumn(inc.BATCH, F.lit(batch_id)).repartition(_MONTH).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(_MONTH, inc.BATCH).parquet(counts_path))
+        # One value per calendar month the batch touched: bounded by the calendar, not by rows.
+        months = [r[0] for r in counts.select(_MONTH).distinct().collect()]
+    finally:
+        counts.unpersist()
+    if not months:
+        return
+    touched = (spark.read.schema(_DELTAS).option("basePath", counts_path)
+               .parquet(*_month_folders(counts_path, months)))
+    totals = (touched.groupBy("table_name", "arrival_hour", _MONTH)
               .agg(F.sum("rows_arrived").cast("bigint").alias("rows_arrived"),
                    F.sum("new_ids").cast("bigint").alias("new_ids")))
-    totals.write.mode("overwrite").parquet(f"{layer_root}/arrival_counts")
+    (totals.repartition(_MONTH).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(_MONTH).parquet(totals_path))
 
 
 def stream_arrival_counts(spark: SparkSession, feeds: dict[str, DataFrame], layer_root: str,
@@ -92,12 +119,12 @@ def stream_arrival_counts(spark: SparkSession, feeds: dict[str, DataFrame], laye
 
 def arrival_counts(spark: SparkSession, layer_root: str) -> DataFrame:
     """The monitoring table: rows and new ids per feed and arrival hour."""
-    empty = T.StructType(_COUNTS.fields[:-1])
+    stored = T.StructType(_COUNTS.fields + [T.StructField("arrival_month", T.DateType())])
     try:
-        return spark.read.schema(empty).parquet(f"{layer_root}/arrival_counts")
+        return spark.read.schema(stored).parquet(f"{layer_root}/arrival_counts").drop("arrival_month")
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc):
-            return spark.createDataFrame([], empty)
+            return spark.createDataFrame([], _COUNTS)
         raise
 
 
