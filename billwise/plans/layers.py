@@ -288,13 +288,14 @@ def bootstrap_clean_layer(spark: SparkSession, inputs: dict[str, DataFrame], cle
         "charge": [("product_instance_id_fk", "product_instance", "product_instance_id_pk")],
         "payment": [("customer_id_fk", "subscriber", "customer_id")],
     }
-    ensure_tables(spark, clean_root)
+    created = set(ensure_tables(spark, clean_root))
     stored: dict[str, DataFrame] = {}
     report = []
     for name in schemas.CLEAN_TABLES:
         target = f"{clean_root}/{name}"
         existing = spark.read.parquet(target)
-        if not existing.isEmpty():
+        # A table created just now is empty; only tables that were already there need the test.
+        if name not in created and not existing.isEmpty():
             stored[name] = existing
             report.append((name, 0, 0, True))
             continue
