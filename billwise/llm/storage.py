@@ -1,0 +1,24 @@
+"""Intermediate tables on shared storage."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+# Spark keeps a finished query's shuffle files until its driver collects garbage, unless this is set.
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path``, a new folder on shared storage, and read it back.
+
+    This cuts the lineage, so a lost executor repeats none of the work before it, and frees the
+    shuffle files that the write needed.
+    """
+    conf = df.sparkSession.conf
+    before = conf.get(_FREE_SHUFFLE_FILES, "false")
+    conf.set(_FREE_SHUFFLE_FILES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(_FREE_SHUFFLE_FILES, before)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
