@@ -45,8 +45,30 @@ def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(values))
 
 
+def packed(keys: np.ndarray, ids: np.ndarray, phrases: np.ndarray) -> dict[str, list]:
+    """One row for each key: the ids in it, how many phrases each id has there, and these phrases."""
+    order = np.lexsort((ids, keys))
+    keys, ids, phrases = keys[order], ids[order], phrases[order]
+    rows: dict[str, list] = {"key": [], "ids": [], "counts": [], "phrases": []}
+    for start, n in zip(*runs(keys)):
+        own = ids[start:start + n]
+        begins, counts = runs(own)
+        rows["key"].append(int(keys[start]))
+        rows["ids"].append(own[begins].tobytes())
+        rows["counts"].append(counts.astype(np.int32).tobytes())
+        rows["phrases"].append(phrases[start:start + n].tobytes())
+    return rows
+
+
+def unpacked(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The id and the hash of every phrase in ``rows``."""
+    ids, counts, phrases = (np.frombuffer(b"".join(rows.column(name).to_pylist()), kind)
+                            for name, kind in (("ids", np.int64), ("counts", np.int32), ("phrases", np.uint64)))
+    return np.repeat(ids, counts), phrases
+
+
 def index_phrases(docs: DataFrame, length: int, blocks: int) -> DataFrame:
-    """Each slice's phrases by block: the holders' ids, how many phrases each has, and the phrases' hashes.
+    """Each slice's phrases by block (``key``), with the documents that hold them.
 
     A phrase that several documents of a slice hold goes to its block once, for the first of them.  The
     others are known to repeat it; they travel as ``known`` rows.  So a phrase that a third of all
@@ -60,47 +82,35 @@ def index_phrases(docs: DataFrame, length: int, blocks: int) -> DataFrame:
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
             text, phrase, other = phrases_of(texts_of(batch), hashes, length)
             _, first, group = np.unique(phrase, return_index=True, return_inverse=True)
-            own = np.zeros(len(phrase), bool)
-            own[first] = True
             known = ids[text] > ids[text[first]][group]
             block = (other % np.uint64(blocks)).astype(np.int64)
-            out: dict[str, list] = {"block": [], "known": [], "ids": [], "counts": [], "phrases": []}
-            for is_known, mask in ((False, own), (True, known)):
-                order = np.flatnonzero(mask)
-                order = order[np.argsort(block[order], kind="stable")]
-                for start, n in zip(*runs(block[order])):
-                    part = order[start:start + n]
-                    begins, counts = runs(text[part])
-                    out["block"].append(int(block[part[0]]))
-                    out["known"].append(is_known)
-                    out["ids"].append(ids[text[part[begins]]].tobytes())
-                    out["counts"].append(counts.astype(np.int32).tobytes())
-                    out["phrases"].append(phrase[part].tobytes())
-            return {"block": pa.array(out["block"], pa.int64()), "known": pa.array(out["known"], pa.bool_()),
-                    **{k: pa.array(out[k], pa.binary()) for k in ("ids", "counts", "phrases")}}
+            new, old = (packed(block[rows], ids[text[rows]], phrase[rows]) for rows in (first, known))
+            return {"known": pa.array([False] * len(new["key"]) + [True] * len(old["key"]), pa.bool_()),
+                    "key": pa.array(new["key"] + old["key"], pa.int64()),
+                    **{k: pa.array(new[k] + old[k], pa.binary()) for k in ("ids", "counts", "phrases")}}
         return index
-    return map_texts(docs, make, "block long, known boolean, ids binary, counts binary, phrases binary")
+    return map_texts(docs, make, "known boolean, key long, ids binary, counts binary, phrases binary")
 
 
-def repeated_phrases(block: pa.Table) -> pa.Table:
-    """The phrases of one block that an earlier document holds, for each document (``doc_id``, ``phrases``)."""
-    known = np.repeat(block.column("known").to_numpy(),
-                      [len(x) // 8 for x in block.column("phrases").to_pylist()])
-    join = lambda name, kind: np.frombuffer(b"".join(block.column(name).to_pylist()), kind)
-    ids = np.repeat(join("ids", np.int64), join("counts", np.int32))
-    phrases = join("phrases", np.uint64)
+def repeated_phrases(block: pa.Table, groups: int) -> pa.Table:
+    """The phrases of one block that an earlier document holds, packed by group of documents."""
+    known = block.column("known")
+    ids, phrases = unpacked(block.filter(pc.invert(known)))
     order = np.argsort(phrases)
-    starts, counts = runs(phrases[order])
-    repeated = np.zeros(len(ids), bool)
-    if len(ids):
-        repeated[order] = ids[order] > np.repeat(np.minimum.reduceat(ids[order], starts), counts)
-    repeated |= known
-    ids, phrases = ids[repeated], phrases[repeated]
-    order = np.argsort(ids, kind="stable")
     ids, phrases = ids[order], phrases[order]
-    starts, counts = runs(ids)
-    return pa.table({"doc_id": pa.array(ids[starts], pa.int64()),
-                     "phrases": pa.array([phrases[s:s + n].tobytes() for s, n in zip(starts, counts)], pa.binary())})
+    starts, counts = runs(phrases)
+    later = ids > np.repeat(np.minimum.reduceat(ids, starts), counts) if len(ids) else np.empty(0, bool)
+    known_ids, known_phrases = unpacked(block.filter(known))
+    ids, phrases = np.concatenate([ids[later], known_ids]), np.concatenate([phrases[later], known_phrases])
+    rows = packed(ids % groups, ids, phrases)
+    return pa.table({"key": pa.array(rows["key"], pa.int64()), **{k: pa.array(rows[k], pa.binary()) for k in ("ids", "counts", "phrases")}})
+
+
+def phrases_by_document(group: pa.Table) -> pa.Table:
+    """One row for each document of a group: its repeated phrases from all blocks."""
+    ids, phrases = unpacked(group)
+    rows = packed(ids, ids, phrases)
+    return pa.table({"doc_id": pa.array(rows["key"], pa.int64()), "phrases": pa.array(rows["phrases"], pa.binary())})
 
 
 def factors(repeated: np.ndarray, length: int) -> list[tuple[int, int]]:
@@ -135,10 +145,11 @@ def repeated_spans(docs: DataFrame, phrase_words: int = 13, block_phrases: int =
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = size // (_BYTES_PER_WORD * block_phrases) + 1
+    rows = "key long, ids binary, counts binary, phrases binary"
     repeated = (index_phrases(docs.where("doc_id IS NOT NULL"), phrase_words, blocks)
-                .groupBy("block").applyInArrow(repeated_phrases, "doc_id long, phrases binary"))
+                .groupBy("key").applyInArrow(lambda block: repeated_phrases(block, blocks), rows)
+                .groupBy("key").applyInArrow(phrases_by_document, "doc_id long, phrases binary"))
     repeated = stored(repeated, f"{run_folder(spark, 'repeated-spans')}/repeated")
-    lists = repeated.groupBy("doc_id").agg(F.collect_list("phrases").alias("phrases"))
 
     def make() -> Callable[[pa.RecordBatch], dict]:
         hashes = WordHashes()
@@ -150,7 +161,7 @@ def repeated_spans(docs: DataFrame, phrase_words: int = 13, block_phrases: int =
                 spans = []
                 if seen:
                     phrases = window_hashes(hashes.of(words), phrase_words)
-                    spans = factors(np.isin(phrases, np.frombuffer(b"".join(seen), np.uint64)), phrase_words)
+                    spans = factors(np.isin(phrases, np.frombuffer(seen, np.uint64)), phrase_words)
                 kept = words
                 if spans:
                     edges = [0, *chain.from_iterable(spans), len(words)]
@@ -166,6 +177,6 @@ def repeated_spans(docs: DataFrame, phrase_words: int = 13, block_phrases: int =
                     "n_removed": pa.array(out["n_removed"], pa.int64()), "spans": pa.array(out["spans"], span),
                     "kept_text": pa.array(out["kept_text"], pa.string()), "kept_sha256": out["kept_sha256"]}
         return parse
-    return map_texts(docs.join(lists, "doc_id", "left"), make,
+    return map_texts(docs.join(repeated, "doc_id", "left"), make,
                      "doc_id long, n_words long, n_removed long, spans array<struct<start: long, end: long>>, "
                      "kept_text string, kept_sha256 string")
