@@ -28,7 +28,7 @@ def read_stored(spark: SparkSession, path: str, schema) -> DataFrame:
         raise
 
 
-def _present(big_keys: DataFrame, key: str, small: DataFrame, small_key: str) -> DataFrame:
+def present(big_keys: DataFrame, key: str, small: DataFrame, small_key: str) -> DataFrame:
     """The rows of ``big_keys`` whose ``key`` occurs in ``small[small_key]``, as ``_k``.
 
     The semi join keeps the large side on the probe side, so adaptive
@@ -45,13 +45,13 @@ def new_arrivals(batch: DataFrame, key: str, stored: DataFrame, batch_id: int) -
     """The batch's earliest row per id, minus ids stored by other batches."""
     stored_keys = stored.where(F.col(BATCH) != batch_id).select(key)
     first = earliest_arrival(batch, key)
-    already = _present(stored_keys, key, first, key)
+    already = present(stored_keys, key, first, key)
     return first.join(already, first[key] == already["_k"], "left_anti")
 
 
 def split_orphans(rows: DataFrame, fk: str, parent: DataFrame, parent_key: str) -> tuple[DataFrame, DataFrame]:
     """(rows whose ``fk`` has a parent, rows whose ``fk`` has none)."""
-    keys = _present(parent, parent_key, rows, fk)
+    keys = present(parent, parent_key, rows, fk)
     known = rows.join(keys, F.col(fk) == F.col("_k"), "left_semi")
     orphans = rows.join(keys, F.col(fk) == F.col("_k"), "left_anti")
     return known, orphans

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from billwise import schemas
 from billwise.functions import billing
+from billwise.functions.billing import sms_segments as segments_of
 from billwise.operators import rating
 from billwise.operators.arrivals import earliest_arrival
-from billwise.operators.sampling import DEFAULT_SEED, sms_text_segments
 from billwise.plans.common_sql import (FIRST_CHARGES, FIRST_EVENTS, FIRST_PAYMENTS,
                                        PRICED_CHARGES, RATED_EVENTS, with_ctes)
 from billwise.sources.tables import Tables
@@ -73,17 +74,44 @@ SELECT event_id_pk, duration, CAST(trunc(duration / 60) AS INTEGER) + 1 AS bille
 FROM first_events WHERE event_type = 'call'"""
 
 
-def sms_segments(spark: SparkSession, tables_root: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """SMS records with a message length and the segments it bills, beside the delivered count.
+def _sms_with_text(t: Tables) -> DataFrame:
+    """SMS texts with their usage record; segments follow from the number of code points."""
+    sent = t.sms_message.select("event_id_pk", F.length("message_text").alias("message_length"))
+    return sent.join(first_events(t), "event_id_pk").withColumn("segments", segments_of(F.col("message_length")))
 
-    The usage feed carries no message text, so the length is the seeded
-    stand-in the volume sampler draws per event id; ``agrees`` shows whether
-    the delivered ``number_of_sms`` matches the segment rule for it.
-    """
-    sms = first_events(Tables(spark, tables_root)).where(F.col("event_type") == "sms")
-    return (sms_text_segments(sms.select("event_id_pk", "number_of_sms"), "event_id_pk", seed)
-            .select("event_id_pk", "message_length", "sms_segments", "number_of_sms",
-                    F.col("number_of_sms").eqNullSafe(F.col("sms_segments")).alias("agrees")))
+
+def sms_segments(spark: SparkSession, tables_root: str) -> DataFrame:
+    """SMS records with the segments that their text takes, beside the delivered count."""
+    return (_sms_with_text(Tables(spark, tables_root))
+            .select("event_id_pk", "message_length", F.col("segments").alias("sms_segments"), "number_of_sms",
+                    F.col("number_of_sms").eqNullSafe(F.col("segments")).alias("agrees")))
+
+
+SMS_SEGMENTS_SQL = with_ctes(FIRST_EVENTS) + """
+, c AS (SELECT event_id_pk, CAST(length(message_text) AS INTEGER) AS message_length, number_of_sms,
+  CAST(CASE WHEN length(message_text) <= 150 THEN 1 ELSE length(message_text) // 150 + 1 END AS INTEGER) AS sms_segments
+  FROM sms_message JOIN first_events USING (event_id_pk))
+SELECT event_id_pk, message_length, CASE WHEN message_length IS NOT NULL THEN sms_segments END AS sms_segments, number_of_sms,
+  number_of_sms IS NOT DISTINCT FROM CASE WHEN message_length IS NOT NULL THEN sms_segments END AS agrees FROM c"""
+
+
+def sms_segment_audit(spark: SparkSession, tables_root: str) -> DataFrame:
+    """What the delivered SMS counts billed too little (positive) or too much, recounted from the texts."""
+    t = Tables(spark, tables_root)
+    subs = rating.subscription_products(t.product_instance, t.product, ["cost_for_sms"])
+    sms = _sms_with_text(t)
+    difference = F.when(F.col("event_type") == "sms", F.col("cost_for_sms") * (F.col("segments") - F.col("number_of_sms")))
+    return (sms.join(subs, sms["product_instance_id_fk"] == subs["product_instance_id_pk"], "left")
+            .select("event_id_pk", "segments", "number_of_sms", difference.cast(schemas.MONEY).alias("cost_difference")))
+
+
+SMS_SEGMENT_AUDIT_SQL = "WITH s AS (" + SMS_SEGMENTS_SQL + """)
+SELECT s.event_id_pk, s.sms_segments AS segments, s.number_of_sms,
+  CAST(CASE WHEN e.event_type = 'sms' THEN p.cost_for_sms * (s.sms_segments - s.number_of_sms) END AS DECIMAL(18,4)) AS cost_difference
+FROM s JOIN (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY event_id_pk ORDER BY received_at) AS r FROM costed_event) WHERE r = 1) e
+  USING (event_id_pk)
+LEFT JOIN product_instance pi ON e.product_instance_id_fk = pi.product_instance_id_pk
+LEFT JOIN product p ON pi.product_id_fk = p.product_id"""
 
 
 def normalize_usage(spark: SparkSession, tables_root: str) -> DataFrame:

@@ -7,8 +7,10 @@ business rules.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from billwise import schemas
 from billwise.operators import validation as v
 from billwise.plans.billing import first_events
 from billwise.plans.common_sql import FIRST_EVENTS, with_ctes
@@ -193,3 +195,32 @@ def require_loadable(spark: SparkSession, tables_root: str) -> None:
     failing = [name for name, check in blocking.items() if not check(spark, tables_root).isEmpty()]
     if failing:
         raise LoadBlocked(f"load blocked by {', '.join(failing)} over {tables_root}")
+
+
+def load_gate(spark: SparkSession, tables_root: str) -> DataFrame:
+    """For each table, what the three blocking checks find, and whether the load may run at all."""
+    checks = {"missing_values": check_not_null(spark, tables_root).select("table_name"),
+              "broken_keys": check_primary_key(spark, tables_root).select("table_name"),
+              "orphans": check_foreign_keys(spark, tables_root).select(F.substring_index("relationship", ".", 1).alias("table_name"))}
+    found = None
+    for name, rows in checks.items():
+        part = rows.select("table_name", *[F.lit(int(c == name)).alias(c) for c in checks])
+        found = part if found is None else found.unionByName(part)
+    counts = found.groupBy("table_name").agg(*[F.sum(c).alias(c) for c in checks])
+    tables = spark.createDataFrame([(n,) for n in schemas.CLEAN_TABLES], "table_name string")
+    numbers = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in checks]
+    report = (tables.join(counts, "table_name", "left").select("table_name", *numbers)
+              .withColumn("loadable", F.expr(" + ".join(checks) + " = 0")))
+    return report.withColumn("load_allowed", F.every("loadable").over(Window.partitionBy()))  # six rows
+
+
+LOAD_GATE_SQL = """
+WITH found AS (
+  SELECT table_name, 1 AS m, 0 AS b, 0 AS o FROM (""" + CHECK_NOT_NULL_SQL + """)
+  UNION ALL SELECT table_name, 0, 1, 0 FROM (""" + CHECK_PRIMARY_KEY_SQL + """)
+  UNION ALL SELECT split_part(relationship, '.', 1), 0, 0, 1 FROM (""" + CHECK_FOREIGN_KEYS_SQL + """)
+  UNION ALL SELECT unnest(['product', 'subscriber', 'product_instance', 'costed_event', 'charge', 'payment']), 0, 0, 0),
+n AS (SELECT table_name, CAST(sum(m) AS BIGINT) AS missing_values, CAST(sum(b) AS BIGINT) AS broken_keys,
+        CAST(sum(o) AS BIGINT) AS orphans FROM found GROUP BY 1)
+SELECT *, missing_values + broken_keys + orphans = 0 AS loadable,
+  bool_and(missing_values + broken_keys + orphans = 0) OVER () AS load_allowed FROM n"""

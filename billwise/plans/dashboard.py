@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from billwise.operators.arrivals import earliest_arrival
 from billwise.operators.layers import latest_snapshot
 from billwise.plans.common_sql import FIRST_CHARGES, FIRST_EVENTS, with_ctes
-from billwise.session import run_folder
+from billwise.session import mart_folder
 from billwise.sources.files import overwrite_sink
 from billwise.sources.tables import Tables
 
@@ -58,7 +58,8 @@ def dashboard(customer: DataFrame, product_instance: DataFrame, product: DataFra
     ch = charges.select(F.col("product_instance_id_fk").alias("_charge_sub"),
                         F.col("date_charge").alias("charge_date"))
     matched = ch.join(with_usage, ch["_charge_sub"] == with_usage["_usage_sub"], "inner")
-    used_subs = with_usage.select("_usage_sub").distinct()
+    # Only keys are needed to tell which subscriptions have usage.
+    used_subs = usage.select("_usage_sub").join(pi, F.col("_usage_sub") == pi["product_instance_id_pk"], "left_semi").distinct()
     unmatched = ch.join(used_subs, ch["_charge_sub"] == used_subs["_usage_sub"], "left_anti")
     typed_nulls = {c: F.lit(None).cast(with_usage.schema[c].dataType).alias(c)
                    for c in DASHBOARD_COLUMNS if c != "charge_date"}
@@ -75,7 +76,7 @@ def _dashboard_inputs(t: Tables, customer: DataFrame) -> DataFrame:
 def dashboard_mart(spark: SparkSession, tables_root: str, target: str | None = None) -> DataFrame:
     """Rebuild the dashboard mart whole and return it as written."""
     t = Tables(spark, tables_root)
-    target = target or f"{run_folder(spark, 'dashboard')}/datamart/dashboard"
+    target = target or mart_folder(spark, "dashboard")
     overwrite_sink(_dashboard_inputs(t, t.subscriber), target)
     return spark.read.parquet(target)
 
@@ -83,7 +84,7 @@ def dashboard_mart(spark: SparkSession, tables_root: str, target: str | None = N
 def dashboard_compact(spark: SparkSession, tables_root: str, target: str | None = None) -> DataFrame:
     """The dashboard rows without ``age`` and ``geo``, written as their own mart."""
     t = Tables(spark, tables_root)
-    target = target or f"{run_folder(spark, 'dashboard_compact')}/datamart/dashboard_compact"
+    target = target or mart_folder(spark, "dashboard_compact")
     overwrite_sink(_dashboard_inputs(t, t.subscriber).select(*COMPACT_COLUMNS), target)
     return spark.read.parquet(target)
 
@@ -98,7 +99,7 @@ def latest_snapshot_customers(snapshot: DataFrame) -> DataFrame:
 def dashboard_from_raw(spark: SparkSession, tables_root: str, target: str | None = None) -> DataFrame:
     """The dashboard built from the raw layer: customers from the newest subscriber snapshot."""
     t = Tables(spark, tables_root)
-    target = target or f"{run_folder(spark, 'dashboard_from_raw')}/datamart/dashboard"
+    target = target or mart_folder(spark, "dashboard_from_raw")
     overwrite_sink(_dashboard_inputs(t, latest_snapshot_customers(t.subscriber_snapshot)), target)
     return spark.read.parquet(target)
 
@@ -112,10 +113,22 @@ def dashboard_from_raw_layer(spark: SparkSession, raw_root: str, target: str | N
     partition is read), so the mart reflects one consistent copy of the
     clean layer, whose facts are already stored once per id.
     """
-    newest = {name: latest_snapshot(spark.read.parquet(f"{raw_root}/{name}")).drop("date_of_upload")
-              for name in ("subscriber", "product_instance", "product", "costed_event", "charge")}
+    return _from_snapshots(spark, {name: spark.read.parquet(f"{raw_root}/{name}") for name in RAW_TABLES}, target)
+
+
+def dashboard_from_snapshots(spark: SparkSession, tables_root: str, target: str | None = None) -> DataFrame:
+    """The same mart from the stamped tables ``<name>_snapshot`` under ``tables_root``."""
+    t = Tables(spark, tables_root)
+    return _from_snapshots(spark, {name: t.get(f"{name}_snapshot") for name in RAW_TABLES}, target)
+
+
+RAW_TABLES = ("subscriber", "product_instance", "product", "costed_event", "charge")
+
+
+def _from_snapshots(spark: SparkSession, snapshots: dict[str, DataFrame], target: str | None) -> DataFrame:
+    newest = {name: latest_snapshot(rows).drop("date_of_upload").distinct() for name, rows in snapshots.items()}
     customers = newest["subscriber"].withColumn("age", F.col("age").cast("string"))
-    target = target or f"{run_folder(spark, 'dashboard_from_raw_layer')}/datamart/dashboard"
+    target = target or mart_folder(spark, "dashboard_from_raw_layer")
     overwrite_sink(dashboard(customers, newest["product_instance"], newest["product"],
                              newest["costed_event"], newest["charge"]), target)
     return spark.read.parquet(target)
@@ -144,3 +157,12 @@ DASHBOARD_FROM_RAW_SQL = with_ctes(
   SELECT DISTINCT * EXCLUDE (date_of_upload) FROM subscriber_snapshot
   WHERE date_of_upload = (SELECT max(date_of_upload) FROM subscriber_snapshot))""",
 ) + _DASHBOARD_SELECT.format(age="CAST(s.age AS VARCHAR)", customers="latest_customers")
+
+DASHBOARD_FROM_SNAPSHOTS_SQL = "WITH " + ",\n".join(
+    f"""{view} AS (SELECT DISTINCT * EXCLUDE (date_of_upload) FROM {name}_snapshot
+  WHERE date_of_upload = (SELECT max(date_of_upload) FROM {name}_snapshot))"""
+    for view, name in [("latest_customers", "subscriber"), ("latest_subscriptions", "product_instance"),
+                       ("latest_products", "product"), ("first_events", "costed_event"), ("first_charges", "charge")]
+) + _DASHBOARD_SELECT.format(age="CAST(s.age AS VARCHAR)", customers="latest_customers").replace(
+    "(product_instance pi", "(latest_subscriptions pi").replace("JOIN product p", "JOIN latest_products p").replace(
+    "SELECT", "\nSELECT", 1)

@@ -39,7 +39,7 @@ def latest_upload(spark: SparkSession, tables_root: str) -> DataFrame:
     per_upload = (raw.where(F.col(ops.STAMP).isNotNull())
                   .groupBy(ops.STAMP).agg(F.count(F.lit(1)).alias("_rows")))
     return per_upload.agg(F.max(ops.STAMP).alias("latest"),
-                          F.max_by("_rows", ops.STAMP).alias("row_count"),
+                          F.coalesce(F.max_by("_rows", ops.STAMP), F.lit(0)).alias("row_count"),
                           F.count(F.lit(1)).alias("uploads"))
 
 
@@ -114,8 +114,8 @@ def snapshot_replace(spark: SparkSession, tables_root: str, as_of: dt.datetime =
     t = Tables(spark, tables_root)
     target = target or f"{run_folder(spark, 'snapshot_replace')}/raw/subscriber"
     stamped = ops.stamp_upload(ops.to_raw_types("subscriber", t.subscriber), as_of)
-    files.overwrite_sink(stamped.select(*SNAPSHOT_COLUMNS), target)
-    return spark.read.schema(schemas.SUBSCRIBER_SNAPSHOT).parquet(target)
+    files.replace_partitioned(stamped.select(*SNAPSHOT_COLUMNS), target, [ops.STAMP])
+    return spark.read.schema(schemas.SUBSCRIBER_SNAPSHOT).parquet(target).select(*SNAPSHOT_COLUMNS)
 
 
 _AGE_INT = ("CASE WHEN regexp_full_match(trim(age, ' '), '[+-]?[0-9]+') "
@@ -311,8 +311,9 @@ def bootstrap_clean_layer(spark: SparkSession, inputs: dict[str, DataFrame], cle
             elif name == "charge":
                 priced = rating.price_charges(accepted, stored["product_instance"], stored["product"])
                 accepted = rating.charge_counter(priced).drop("product_id")
-            files.overwrite_sink(accepted, target)
+            # Rejects first: a table that holds rows is skipped by the next run, which would then miss them.
             files.overwrite_sink(rejected, f"{quarantine_root}/{name}")
+            files.overwrite_sink(accepted, target)
             # Rating and numbering keep one row per accepted row, so the cached verdicts give both counts.
             tally = {r["ok"]: r["n"] for r in judged.groupBy((F.col("reason") == "").alias("ok"))
                      .agg(F.count(F.lit(1)).alias("n")).collect()}

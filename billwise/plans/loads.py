@@ -50,11 +50,13 @@ FROM first_events"""
 
 def append_increment_ids(spark: SparkSession, tables_root: str,
                          cutoff: dt.datetime = dt.datetime(2021, 12, 1),
-                         target: str | None = None) -> DataFrame:
+                         target: str | None = None, batch_id: int = 1) -> DataFrame:
     """Renumber charges first arriving at or after ``cutoff`` to continue the stored ids, and append them.
 
     Charges whose first arrival is before ``cutoff`` are the stored table;
-    the rest are the new batch.  Returns the renumbered batch.
+    the rest are the new batch.  Only the batch is written, to its own ``load_batch``
+    partition of ``target``, so a repeated run adds nothing.  Returns the
+    renumbered batch.
     """
     first = first_charges(Tables(spark, tables_root))
     stored = first.where(F.col("received_at") < F.lit(cutoff).cast("timestamp_ntz"))
@@ -64,9 +66,8 @@ def append_increment_ids(spark: SparkSession, tables_root: str,
         [F.asc_nulls_last("date_charge"), F.asc("charge_id_pk")],
         lambda df, order, start: number_rows(df, order, start, "new_id"))
     target = target or f"{run_folder(spark, 'append_increment_ids')}/clean/charge"
-    files.overwrite_sink(stored.select("charge_id_pk", "product_instance_id_fk", "date_charge"), target)
-    files.append_sink(renumbered.select(F.col("new_id").alias("charge_id_pk"), "product_instance_id_fk",
-                                        "date_charge"), target)
+    inc.write_batch(renumbered.select(F.col("new_id").alias("charge_id_pk"), "product_instance_id_fk",
+                                      "date_charge"), target, batch_id)
     return renumbered.select("charge_id_pk", "date_charge", "new_id")
 
 
@@ -96,8 +97,9 @@ def _stored_schema(schema: T.StructType, extra: list[T.StructField]) -> T.Struct
 
 
 # Each loader keeps the batch's new rows (earliest arrival per id, stored ids
-# removed) while it writes them to the clean table and the quarantine, so the
-# batch is deduplicated once.
+# removed) while it writes them to the quarantine and the clean table, so the
+# batch is deduplicated once.  Writing the clean table drops what was cached from
+# it, so that write comes last.
 def load_usage_batch(spark: SparkSession, batch: DataFrame, batch_id: int, product_instance: DataFrame,
                      product: DataFrame, clean: str, quarantine: str) -> None:
     """Rate one increment of usage and append its new ids to the clean table."""
@@ -108,8 +110,8 @@ def load_usage_batch(spark: SparkSession, batch: DataFrame, batch_id: int, produ
         known, orphans = inc.split_orphans(fresh, "product_instance_id_fk", product_instance,
                                            "product_instance_id_pk")
         rated = rating.rate_usage(known, product_instance, product).drop("product_id")
-        inc.write_batch(rated, clean, batch_id)
         inc.write_batch(orphans.withColumn("reason", F.lit("unknown subscription")), quarantine, batch_id)
+        inc.write_batch(rated, clean, batch_id)
     finally:
         fresh.unpersist()
 
@@ -124,8 +126,8 @@ def load_charge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, prod
         known, orphans = inc.split_orphans(fresh, "product_instance_id_fk", product_instance,
                                            "product_instance_id_pk")
         priced = rating.price_charges(known, product_instance, product).drop("product_id")
-        inc.write_batch(priced, clean, batch_id)
         inc.write_batch(orphans.withColumn("reason", F.lit("unknown subscription")), quarantine, batch_id)
+        inc.write_batch(priced, clean, batch_id)
     finally:
         fresh.unpersist()
 
@@ -137,8 +139,8 @@ def load_payment_batch(spark: SparkSession, batch: DataFrame, batch_id: int, sub
     fresh = inc.new_arrivals(batch, "payment_id_pk", stored, batch_id).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         known, orphans = inc.split_orphans(fresh, "customer_id_fk", subscriber, "customer_id")
-        inc.write_batch(known, clean, batch_id)
         inc.write_batch(orphans.withColumn("reason", F.lit("unknown customer")), quarantine, batch_id)
+        inc.write_batch(known, clean, batch_id)
     finally:
         fresh.unpersist()
 
@@ -149,7 +151,8 @@ PAYMENT_COLUMNS = ["payment_id_pk", "customer_id_fk", "payment_method", "date_pa
 
 
 def stored_usage(spark: SparkSession, clean: str) -> DataFrame:
-    return spark.read.parquet(clean).select(*USAGE_COLUMNS)
+    """Stored usage; an empty table when nothing is stored yet."""
+    return inc.read_stored(spark, clean, schemas.CLEAN["costed_event"]).select(*USAGE_COLUMNS)
 
 
 def stored_charges(spark: SparkSession, clean: str) -> DataFrame:
@@ -158,12 +161,13 @@ def stored_charges(spark: SparkSession, clean: str) -> DataFrame:
     The counter is derived when the table is read, so a late charge with a
     smaller id renumbers its subscription's later charges.
     """
-    stored = spark.read.parquet(clean).drop(inc.BATCH)
+    stored = inc.read_stored(spark, clean, schemas.CLEAN["charge"]).drop(inc.BATCH, "charge_counter")
     return rating.charge_counter(stored).select(*CHARGE_COLUMNS)
 
 
 def stored_payments(spark: SparkSession, clean: str) -> DataFrame:
-    return spark.read.parquet(clean).select(*PAYMENT_COLUMNS)
+    """Stored payments; an empty table when nothing is stored yet."""
+    return inc.read_stored(spark, clean, schemas.CLEAN["payment"]).select(*PAYMENT_COLUMNS)
 
 
 def usage_increment_load(spark: SparkSession, tables_root: str,

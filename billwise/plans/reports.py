@@ -19,6 +19,7 @@ from billwise.operators.customers import subscription_profile
 from billwise.plans.billing import first_charges, first_events, first_payments
 from billwise.plans.common_sql import (AGE_BAND_CASE, FIRST_CHARGES, FIRST_EVENTS, FIRST_PAYMENTS,
                                        PRICED_CHARGES, RATED_EVENTS, with_ctes)
+from billwise.functions.billing import RATE_COLUMNS, billed_minutes
 from billwise.schemas import TOTAL
 from billwise.sources.tables import Tables
 
@@ -44,10 +45,20 @@ def _month(c: str) -> F.Column:
     return F.trunc(F.col(c), "month")
 
 
-def _usage_per_subscription(t: Tables) -> DataFrame:
-    rated = rating.rate_usage(first_events(t), t.product_instance, t.product)
-    return (rated.groupBy(F.col("product_instance_id_fk").alias("sub"))
-            .agg(F.count(F.lit(1)).alias("events"), _money_sum("cost").alias("usage_cost")))
+def _usage_per_subscription(t: Tables, usage: DataFrame, *by: F.Column) -> DataFrame:
+    """Usage and its cost per subscription (``sub``) and ``by``.
+
+    Minutes, messages and megabytes are summed before they meet the rates.  This is exact in decimal, and a
+    subscription with very much usage is combined before it is shuffled.
+    """
+    measures = {"call": billed_minutes(F.col("duration")), "sms": F.col("number_of_sms"), "data": F.col("number_of_data")}
+    summed = usage.groupBy(F.col("product_instance_id_fk").alias("sub"), *by).agg(
+        F.count(F.lit(1)).alias("events"),
+        *[F.sum(F.when(F.col("event_type") == kind, value)).cast("decimal(15,0)").alias(kind) for kind, value in measures.items()])
+    subs = rating.subscription_products(t.product_instance, t.product, list(RATE_COLUMNS.values()))
+    cost = sum((F.coalesce(F.col(kind) * F.col(rate), _zero()) for kind, rate in RATE_COLUMNS.items()), _zero())
+    joined = summed.join(subs, summed["sub"] == subs["product_instance_id_pk"], "left")
+    return joined.select(*[c for c in summed.columns if c not in measures], cost.cast(TOTAL).alias("usage_cost"))
 
 
 def _charges_per_subscription(t: Tables) -> DataFrame:
@@ -60,7 +71,7 @@ def customer_totals(spark: SparkSession, tables_root: str) -> DataFrame:
     """One row per customer: subscriptions, usage, charges and payments with money totals."""
     t = Tables(spark, tables_root)
     pi = t.product_instance.select("product_instance_id_pk", "customer_id_fk", "termination_date")
-    per_sub = (pi.join(_usage_per_subscription(t), pi["product_instance_id_pk"] == F.col("sub"), "left")
+    per_sub = (pi.join(_usage_per_subscription(t, first_events(t)), pi["product_instance_id_pk"] == F.col("sub"), "left")
                .drop("sub"))
     charges = _charges_per_subscription(t)
     per_sub = per_sub.join(charges, per_sub["product_instance_id_pk"] == charges["sub"], "left").drop("sub")
@@ -114,10 +125,8 @@ def _owned(per_sub: DataFrame, t: Tables) -> DataFrame:
 def customer_monthly_bill(spark: SparkSession, tables_root: str) -> DataFrame:
     """Monthly bill per customer: rated usage plus priced charges in each calendar month."""
     t = Tables(spark, tables_root)
-    usage = (rating.rate_usage(first_events(t), t.product_instance, t.product)
-             .where(F.col("date_costed_event").isNotNull())
-             .groupBy(F.col("product_instance_id_fk").alias("sub"), _month("date_costed_event").alias("month"))
-             .agg(_money_sum("cost").alias("usage_cost")))
+    usage = _usage_per_subscription(t, first_events(t).where(F.col("date_costed_event").isNotNull()),
+                                    _month("date_costed_event").alias("month"))
     charges = (rating.price_charges(first_charges(t), t.product_instance, t.product)
                .where(F.col("date_charge").isNotNull())
                .groupBy(F.col("product_instance_id_fk").alias("sub"), _month("date_charge").alias("month"))
@@ -284,12 +293,12 @@ def payment_method_mix(spark: SparkSession, tables_root: str) -> DataFrame:
     pay = first_payments(Tables(spark, tables_root)).where(F.col("date_payment").isNotNull())
     method = F.lower(F.btrim(F.col("payment_method"), F.lit(" ")))
     return (pay.groupBy(_month("date_payment").alias("month"), method.alias("method"))
-            .agg(F.count(F.lit(1)).alias("payments"), F.sum("amount").cast(TOTAL).alias("amount")))
+            .agg(F.count(F.lit(1)).alias("payments"), _money_sum("amount").alias("amount")))
 
 
 PAYMENT_METHOD_MIX_SQL = with_ctes(FIRST_PAYMENTS) + """
 SELECT date_trunc('month', date_payment)::DATE AS month, lower(trim(payment_method, ' ')) AS method,
-       count(*) AS payments, CAST(sum(amount) AS DECIMAL(38,4)) AS amount
+       count(*) AS payments, CAST(coalesce(sum(amount), 0) AS DECIMAL(38,4)) AS amount
 FROM first_payments WHERE date_payment IS NOT NULL GROUP BY 1, 2"""
 
 

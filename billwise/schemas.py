@@ -97,6 +97,7 @@ INPUTS: dict[str, T.StructType] = {
     "charge": CHARGE,
     "payment": PAYMENT,
     "subscriber_delivery": SUBSCRIBER_DELIVERY,
+    "sms_message": T.StructType([T.StructField("event_id_pk", T.LongType()), T.StructField("message_text", T.StringType())]),
 }
 
 # Key (first column) and required columns of the six clean-layer tables.
@@ -141,3 +142,7 @@ CLEAN = {
                       ("charge_counter", T.IntegerType())),
     "payment": _stored(PAYMENT),
 }
+
+# Stamped full copies of the clean tables as delivered; facts without their arrival stamp.
+INPUTS.update({f"{name}_snapshot": _stored(INPUTS[name], ("date_of_upload", T.TimestampNTZType()))
+               for name in ("product", "product_instance", "costed_event", "charge", "payment")})

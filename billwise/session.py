@@ -14,6 +14,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Split a hot key even where the next join or sum on it then needs another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
@@ -55,3 +57,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder under the shared root for one run of ``job``."""
     return f"{checkpoint_root(spark)}/billwise-runs/{job}/{uuid.uuid4().hex}"
+
+
+def mart_folder(spark: SparkSession, mart: str) -> str:
+    """The fixed default folder of a mart under the shared root; each run replaces what is there."""
+    return f"{checkpoint_root(spark)}/billwise-marts/{mart}"

@@ -56,13 +56,21 @@ def csv_sink(df: DataFrame, path: str) -> None:
 
 
 def overwrite_sink(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace a Parquet table's rows and schema (with ``partition_by``, only the touched partitions)."""
+    """Replace a Parquet table's rows and schema (with ``partition_by``, only the touched partitions).
+
+    The mode is set on the write itself, so the session's setting cannot widen it to the whole table.
+    """
     writer = df.write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
     writer.parquet(path)
 
 
+def replace_partitioned(df: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Replace a partitioned Parquet table whole, also the partitions that ``df`` has no rows for."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
+
+
 def append_sink(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Append rows to a Parquet table by column name, creating it when absent."""
     writer = df.write.mode("append")

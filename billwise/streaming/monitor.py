@@ -49,16 +49,21 @@ def feed_arrivals(feed: DataFrame, table_name: str, key: str) -> DataFrame:
                        F.col(schemas.ARRIVAL).alias("received_at"))
 
 
+def _hour(stamp: str) -> F.Column:
+    """The stamp's hour, free of the session's time zone and its clock changes."""
+    return F.to_date(stamp).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(stamp))
+
+
 def hourly_counts(batch: DataFrame, seen_before: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(per feed and hour counts of one batch, the batch's newly seen ids)."""
-    hour = F.date_trunc("hour", F.col("received_at")).cast("timestamp_ntz")
-    rows = (batch.groupBy("table_name", hour.alias("arrival_hour"))
+    rows = (batch.groupBy("table_name", _hour("received_at").alias("arrival_hour"))
             .agg(F.count(F.lit(1)).alias("rows_arrived")))
     firsts = (batch.where(F.col("id").isNotNull())
-              .groupBy("table_name", "id").agg(F.min("received_at").alias("first_at"))
-              .join(seen_before, ["table_name", "id"], "left_anti"))
-    new = (firsts.groupBy("table_name", F.date_trunc("hour", F.col("first_at")).cast("timestamp_ntz")
-                          .alias("arrival_hour"))
+              .groupBy("table_name", "id").agg(F.min("received_at").alias("first_at")))
+    # Probe the ids ever seen with the batch's own, so that only the small side moves.
+    known = seen_before.join(batch.select("table_name", "id"), ["table_name", "id"], "left_semi")
+    firsts = firsts.join(known, ["table_name", "id"], "left_anti")
+    new = (firsts.groupBy("table_name", _hour("first_at").alias("arrival_hour"))
            .agg(F.count(F.lit(1)).alias("new_ids")))
     counts = (rows.join(new, ["table_name", "arrival_hour"], "full")
               .select("table_name", "arrival_hour",
@@ -84,11 +89,11 @@ def monitor_batch(spark: SparkSession, batch: DataFrame, batch_id: int, layer_ro
     counts, new_ids = hourly_counts(batch, seen_before)
     counts = counts.withColumn(_MONTH, F.trunc("arrival_hour", "month")).persist()
     try:
-        inc.write_batch(new_ids, seen_path, batch_id)
         (counts.withColumn(inc.BATCH, F.lit(batch_id)).repartition(_MONTH).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(_MONTH, inc.BATCH).parquet(counts_path))
         # One value per calendar month the batch touched: bounded by the calendar, not by rows.
         months = [r[0] for r in counts.select(_MONTH).distinct().collect()]
+        inc.write_batch(new_ids, seen_path, batch_id)
     finally:
         counts.unpersist()
     if not months:

@@ -11,7 +11,8 @@ from billwise.catalog import JOBS, REFERENCE_SQL
 from tests.conftest import bag
 
 TABLES = ["product", "province", "subscriber", "subscriber_snapshot", "product_instance",
-          "costed_event", "charge", "payment", "subscriber_delivery"]
+          "costed_event", "charge", "payment", "subscriber_delivery", "sms_message", "product_snapshot",
+          "product_instance_snapshot", "costed_event_snapshot", "charge_snapshot", "payment_snapshot"]
 
 
 def _folders():

@@ -71,14 +71,3 @@ def test_synthetic_usage_is_rated_and_sized(spark, data_dir):
     assert out.where("event_type = 'call' and (duration < 1 or duration > 299)").count() == 0
 
 
-def test_sms_segments_job_matches_the_rule(spark, data_dir):
-    rows = JOBS["sms_segments"](spark, f"{data_dir}/sf0.01").collect()
-    assert rows
-    for r in rows:
-        expected = None if r.message_length is None else (
-            1 if r.message_length <= 150 else r.message_length // 150 + 1)
-        assert r.sms_segments == expected
-        assert r.agrees == (r.number_of_sms == r.sms_segments)
-    lengths = [r.message_length for r in rows]
-    mean = sum(lengths) / len(lengths)
-    assert abs(mean - ops.SMS_LENGTH_MEAN) < 1.0
