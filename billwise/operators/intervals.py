@@ -1,8 +1,8 @@
-"""Subscription periods: coverage islands and tariff chains."""
+"""Periods in time: coverage islands, active months, calls at once and tariff chains."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from billwise.session import checkpoint_root
@@ -44,6 +44,35 @@ def coverage_gaps(periods: DataFrame, owner: str, start: str, end: str) -> DataF
                     F.datediff(F.col("_start"), F.col("_reach")).alias("gap_days")))
 
 
+def active_months(periods: DataFrame, owner: str, start: str, end: str, last_month: Column) -> DataFrame:
+    """Each owner's ``months``: the calendar months up to ``last_month`` that a [start, end) period has a day in.
+
+    The list of an owner holds each month once, so the calendar bounds it, however many periods there are.
+    """
+    last_day = F.least(F.date_sub(F.col(end), 1), F.last_day(last_month))  # NULL end: open
+    return (periods.where((F.col(end).isNull() | (F.col(end) > F.col(start))) & (F.trunc(F.col(start), "month") <= last_month))
+            .select(F.col(owner), F.trunc(F.col(start), "month").alias("_first"), F.trunc(last_day, "month").alias("_last")).distinct()
+            .select(owner, F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 1 MONTH"))).alias("_month"))
+            .groupBy(owner).agg(F.collect_set("_month").alias("months")))
+
+
+def most_at_once(periods: DataFrame, owner: str, start: str, end: str) -> DataFrame:
+    """Each owner's greatest number of [start, end) periods in progress at once (``peak``), and when first (``first_at``).
+
+    Periods are counted day by day, and one that runs past midnight takes part in each of its days.  So an owner
+    with very many periods is spread over as many tasks as there are days.
+    """
+    day = F.explode(F.sequence(F.to_date(start), F.to_date(end), F.expr("INTERVAL 1 DAY")))
+    days = periods.select(F.col(owner), F.col(start), F.col(end), day.alias("_day"))
+    steps = days.select(owner, "_day", F.inline(F.array(
+        F.struct(F.greatest(F.col(start), F.col("_day").cast("timestamp_ntz")).alias("_at"), F.lit(1).alias("_step")),
+        F.struct(F.col(end).alias("_at"), F.lit(-1).alias("_step"))))).where(F.to_date("_at") == F.col("_day"))
+    # A range frame takes all steps of one moment together: a period that starts as another ends adds nothing.
+    so_far = Window.partitionBy(owner, "_day").orderBy("_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return (steps.withColumn("_running", F.sum("_step").over(so_far)).groupBy(owner)
+            .agg(F.max("_running").alias("peak"), F.min_by("_at", F.struct(-F.col("_running"), "_at")).alias("first_at")))
+
+
 def chain_roots(nodes: DataFrame, predecessor: DataFrame) -> DataFrame:
     """Root and depth of every node of a forest given each node's predecessor.
 

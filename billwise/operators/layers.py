@@ -54,6 +54,24 @@ def upload_ranks(raw: DataFrame) -> DataFrame:
                          F.row_number().over(Window.orderBy(STAMP)).alias("_seq"))
 
 
+def with_upload_in_force(df: DataFrame, at: str, raw: DataFrame) -> DataFrame:
+    """Add ``upload``: the newest upload stamp of ``raw`` that is not after ``at``, or the earliest one if all are.
+
+    Each upload is in force until the next.  These spans are cut into days, so that the join has the day as its key.
+    """
+    stamps = raw.where(F.col(STAMP).isNotNull())
+    in_order = Window.orderBy("upload")
+    spans = (stamps.select(F.col(STAMP).alias("upload")).distinct()
+             .select("upload", F.lead("upload").over(in_order).alias("_until"), (F.row_number().over(in_order) == 1).alias("_earliest")))
+    days = spans.select("*", F.explode(F.sequence(F.to_date("upload"), F.to_date(F.coalesce("_until", "upload")),
+                                                  F.expr("INTERVAL 1 DAY"))).alias("_day"))
+    first, last = (stamps.select(F.to_date(end(STAMP))).scalar() for end in (F.min, F.max))
+    in_force = ((F.least(F.greatest(F.to_date(at), first), last) == F.col("_day"))
+                & (F.col("_earliest") | (F.col(at) >= F.col("upload"))) & (F.col("_until").isNull() | (F.col(at) < F.col("_until"))))
+    # One row a day and one an upload: the calendar bounds it, not the data.
+    return df.join(F.broadcast(days), in_force, "left").drop("_until", "_earliest", "_day")
+
+
 def snapshot_changes(raw: DataFrame, key: str = "customer_id") -> DataFrame:
     """Customers added, removed or changed between the two newest uploads.
 

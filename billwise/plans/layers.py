@@ -159,6 +159,36 @@ RAW_SNAPSHOT_APPEND_SQL = "\nUNION ALL ".join(
         ("charge", "* EXCLUDE (received_at)"), ("payment", "* EXCLUDE (received_at)")])
 
 
+def clean_layer_restore(spark: SparkSession, tables_root: str, as_of: dt.datetime = dt.datetime(2021, 12, 15),
+                        clean_root: str | None = None) -> DataFrame:
+    """Replace the clean tables by their newest raw snapshots that are not after ``as_of``.
+
+    Rows come back as they were uploaded, each once.  A table without such a snapshot keeps its present content.
+    Returns the upload used and the rows written per table.
+    """
+    t = Tables(spark, tables_root)
+    clean_root = clean_root or f"{run_folder(spark, 'clean_layer_restore')}/clean"
+    report = []
+    for name in schemas.CLEAN_TABLES:
+        raw = t.get(f"{name}_snapshot")
+        stamp = raw.where(F.col(ops.STAMP) <= F.lit(as_of).cast("timestamp_ntz")).agg(F.max(ops.STAMP)).first()[0]
+        restored = 0
+        if stamp is not None:
+            rows = raw.where(F.col(ops.STAMP) == F.lit(stamp).cast("timestamp_ntz")).drop(ops.STAMP).distinct()
+            if name == "subscriber":
+                rows = rows.withColumn("age", F.col("age").cast("string"))
+            files.overwrite_sink(rows, f"{clean_root}/{name}")
+            restored = spark.read.schema(rows.schema).parquet(f"{clean_root}/{name}").count()
+        report.append((name, stamp, restored))
+    return spark.createDataFrame(report, "table_name string, date_of_upload timestamp_ntz, restored_rows bigint")
+
+
+CLEAN_LAYER_RESTORE_SQL = "\nUNION ALL ".join(f"""
+SELECT '{n}' AS table_name, max(date_of_upload) AS date_of_upload, count(*) AS restored_rows
+FROM (SELECT DISTINCT * FROM {n}_snapshot WHERE date_of_upload =
+      (SELECT max(date_of_upload) FROM {n}_snapshot WHERE date_of_upload <= TIMESTAMP '2021-12-15'))""" for n in schemas.CLEAN_TABLES)
+
+
 def create_only_copy(spark: SparkSession, tables_root: str, target: str | None = None) -> DataFrame:
     """Copy the catalogue to a new location; fail, leaving it as it was, if it exists."""
     target = target or f"{run_folder(spark, 'create_only_copy')}/product"

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from billwise.operators import intervals, rating
 from billwise.operators.customers import subscription_profile
+from billwise.operators.layers import STAMP, with_upload_in_force
 from billwise.plans.billing import first_charges, first_events, first_payments
 from billwise.plans.common_sql import (AGE_BAND_CASE, FIRST_CHARGES, FIRST_EVENTS, FIRST_PAYMENTS,
                                        PRICED_CHARGES, RATED_EVENTS, with_ctes)
@@ -45,20 +46,29 @@ def _month(c: str) -> F.Column:
     return F.trunc(F.col(c), "month")
 
 
-def _usage_per_subscription(t: Tables, usage: DataFrame, *by: F.Column) -> DataFrame:
-    """Usage and its cost per subscription (``sub``) and ``by``.
+def _measured_usage(usage: DataFrame, *by: F.Column) -> DataFrame:
+    """Events, minutes, messages and megabytes per subscription (``sub``) and ``by``.
 
-    Minutes, messages and megabytes are summed before they meet the rates.  This is exact in decimal, and a
-    subscription with very much usage is combined before it is shuffled.
+    They are summed before they meet the rates.  This is exact in decimal, and a subscription with very much usage is
+    combined before it is shuffled.
     """
     measures = {"call": billed_minutes(F.col("duration")), "sms": F.col("number_of_sms"), "data": F.col("number_of_data")}
-    summed = usage.groupBy(F.col("product_instance_id_fk").alias("sub"), *by).agg(
+    return usage.groupBy(F.col("product_instance_id_fk").alias("sub"), *by).agg(
         F.count(F.lit(1)).alias("events"),
         *[F.sum(F.when(F.col("event_type") == kind, value)).cast("decimal(15,0)").alias(kind) for kind, value in measures.items()])
+
+
+def _cost(prices: dict[str, str]) -> F.Column:
+    """Sum of the measures times their prices, both given by column name; a missing one costs nothing."""
+    return sum((F.coalesce(F.col(measure) * F.col(price), _zero()) for measure, price in prices.items()), _zero()).cast(TOTAL)
+
+
+def _usage_per_subscription(t: Tables, usage: DataFrame, *by: F.Column) -> DataFrame:
+    """Events and their cost per subscription (``sub``) and ``by``."""
+    summed = _measured_usage(usage, *by)
     subs = rating.subscription_products(t.product_instance, t.product, list(RATE_COLUMNS.values()))
-    cost = sum((F.coalesce(F.col(kind) * F.col(rate), _zero()) for kind, rate in RATE_COLUMNS.items()), _zero())
     joined = summed.join(subs, summed["sub"] == subs["product_instance_id_pk"], "left")
-    return joined.select(*[c for c in summed.columns if c not in measures], cost.cast(TOTAL).alias("usage_cost"))
+    return joined.select(*[c for c in summed.columns if c not in RATE_COLUMNS], _cost(RATE_COLUMNS).alias("usage_cost"))
 
 
 def _charges_per_subscription(t: Tables) -> DataFrame:
@@ -115,7 +125,7 @@ LEFT JOIN paid p ON p.customer_id_fk = s.customer_id"""
 
 def _owned(per_sub: DataFrame, t: Tables) -> DataFrame:
     """Per-subscription aggregates moved to the subscription's known owner."""
-    pi = t.product_instance.select("product_instance_id_pk", "customer_id_fk")
+    pi = t.product_instance.select("product_instance_id_pk", "customer_id_fk", "product_id_fk")
     known = t.subscriber.select(F.col("customer_id").alias("_known"))
     return (per_sub.join(pi, per_sub["sub"] == pi["product_instance_id_pk"])
             .join(known, F.col("customer_id_fk") == F.col("_known"), "left_semi")
@@ -170,6 +180,96 @@ SELECT customer_id, CAST(usage_cost + charge_cost AS DECIMAL(38,4)) AS billed, p
 FROM (""" + CUSTOMER_TOTALS_SQL + """) totals"""
 
 
+def unpaid_bills(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Monthly bills still open when a customer's payments settle the oldest bills first."""
+    t = Tables(spark, tables_root)
+    bills = customer_monthly_bill(spark, tables_root).where("total_cost > 0").select("customer_id", "month", "total_cost")
+    money = first_payments(t).groupBy(F.col("customer_id_fk").alias("payer")).agg(F.greatest(_money_sum("amount"), _zero()).alias("_money"))
+    so_far = F.sum("total_cost").over(Window.partitionBy("customer_id").orderBy("month"))  # one row a month
+    left = F.least(F.col("total_cost"), so_far - F.coalesce("_money", _zero())).cast(TOTAL)
+    return (bills.join(money, F.col("customer_id") == F.col("payer"), "left")
+            .select("customer_id", "month", "total_cost", left.alias("open_amount")).where("open_amount > 0"))
+
+
+UNPAID_BILLS_SQL = with_ctes(FIRST_PAYMENTS) + """
+, bills AS (SELECT customer_id, month, total_cost FROM (""" + CUSTOMER_MONTHLY_BILL_SQL + """) b WHERE total_cost > 0),
+money AS (SELECT customer_id_fk, greatest(coalesce(sum(amount), 0), 0) AS paid FROM first_payments GROUP BY 1),
+due AS (
+  SELECT a.customer_id, a.month, a.total_cost, coalesce(any_value(m.paid), 0) AS paid,
+    coalesce(sum(b.total_cost), 0) AS before
+  FROM bills a LEFT JOIN bills b ON b.customer_id = a.customer_id AND b.month < a.month
+  LEFT JOIN money m ON m.customer_id_fk = a.customer_id GROUP BY ALL)
+SELECT customer_id, month, total_cost,
+  CAST(total_cost - greatest(least(paid - before, total_cost), 0) AS DECIMAL(38,4)) AS open_amount
+FROM due WHERE paid - before < total_cost"""
+
+
+def rebill_historic_prices(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Monthly bills at today's prices beside the same bills at the prices in force when usage and charges happened."""
+    t = Tables(spark, tables_root)
+    prices = {**RATE_COLUMNS, "charges": "price"}
+
+    def catalogue(rows: DataFrame, side: str, *extra: F.Column) -> DataFrame:
+        return rows.select(F.col("product_id").alias(f"{side}_id"), *extra, *[F.col(c).alias(f"{side}_{c}") for c in prices.values()])
+
+    usage = with_upload_in_force(first_events(t).where("date_costed_event IS NOT NULL"), "date_costed_event", t.product_snapshot)
+    charges = with_upload_in_force(first_charges(t).where("date_charge IS NOT NULL"), "date_charge", t.product_snapshot)
+    items = _measured_usage(usage, _month("date_costed_event").alias("month"), F.col("upload")).unionByName(
+        charges.groupBy(F.col("product_instance_id_fk").alias("sub"), _month("date_charge").alias("month"), "upload")
+        .agg(F.count(F.lit(1)).cast("decimal(15,0)").alias("charges")), allowMissingColumns=True)
+    now = catalogue(t.product, "now")
+    then = catalogue(t.product_snapshot, "then", F.col(STAMP).alias("_of")).distinct()
+    priced = (_owned(items, t).join(now, F.col("product_id_fk") == F.col("now_id"), "left")
+              .join(then, (F.col("product_id_fk") == F.col("then_id")) & (F.col("upload") == F.col("_of")), "left"))
+    totals = priced.groupBy("customer_id", "month").agg(
+        *[F.sum(_cost({m: f"{side}_{c}" for m, c in prices.items()})).cast(TOTAL).alias(f"total_{side}") for side in ("now", "then")])
+    return totals.withColumn("difference", (F.col("total_now") - F.col("total_then")).cast(TOTAL))
+
+
+REBILL_HISTORIC_PRICES_SQL = with_ctes(FIRST_EVENTS, FIRST_CHARGES) + """
+, items AS (
+  SELECT product_instance_id_fk AS sub, date_costed_event AS at, event_type AS kind,
+    CASE event_type WHEN 'call' THEN CAST(trunc(duration / 60) AS INTEGER) + 1
+      WHEN 'sms' THEN number_of_sms WHEN 'data' THEN number_of_data END AS n
+  FROM first_events WHERE date_costed_event IS NOT NULL
+  UNION ALL SELECT product_instance_id_fk, date_charge, 'charge', 1 FROM first_charges WHERE date_charge IS NOT NULL),
+uploads AS (SELECT DISTINCT date_of_upload AS u FROM product_snapshot),
+dated AS (SELECT i.*, coalesce((SELECT max(u) FROM uploads WHERE u <= i.at), (SELECT min(u) FROM uploads)) AS u FROM items i),
+rates AS (
+  SELECT *, unnest(['call', 'sms', 'data', 'charge']) AS kind,
+    unnest([cost_for_call, cost_for_sms, cost_for_data, price]) AS rate
+  FROM (SELECT DISTINCT NULL::TIMESTAMP AS u, product_id, cost_for_call, cost_for_sms, cost_for_data, price FROM product
+        UNION ALL SELECT DISTINCT date_of_upload, product_id, cost_for_call, cost_for_sms, cost_for_data, price FROM product_snapshot)),
+totals AS (
+  SELECT s.customer_id, CAST(date_trunc('month', d.at) AS DATE) AS month,
+    CAST(coalesce(sum(d.n * a.rate), 0) AS DECIMAL(38,4)) AS total_now, CAST(coalesce(sum(d.n * b.rate), 0) AS DECIMAL(38,4)) AS total_then
+  FROM dated d JOIN product_instance pi ON d.sub = pi.product_instance_id_pk JOIN subscriber s ON pi.customer_id_fk = s.customer_id
+  LEFT JOIN rates a ON a.u IS NULL AND a.product_id = pi.product_id_fk AND a.kind = d.kind
+  LEFT JOIN rates b ON b.u = d.u AND b.product_id = pi.product_id_fk AND b.kind = d.kind
+  GROUP BY 1, 2)
+SELECT *, CAST(total_now - total_then AS DECIMAL(38,4)) AS difference FROM totals"""
+
+
+def peak_simultaneous_calls(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Subscriptions with several calls in progress at once: a cloned SIM, or a shared business line."""
+    calls = (first_events(Tables(spark, tables_root)).where("event_type = 'call' AND date_costed_event IS NOT NULL AND duration > 0")
+             .select("product_instance_id_fk", "date_costed_event",
+                     F.expr("date_costed_event + make_dt_interval(0, 0, 0, duration)").alias("_end")))
+    return (intervals.most_at_once(calls, "product_instance_id_fk", "date_costed_event", "_end").where("peak >= 2")
+            .select("product_instance_id_fk", F.col("peak").alias("peak_calls"), "first_at"))
+
+
+PEAK_SIMULTANEOUS_CALLS_SQL = with_ctes(FIRST_EVENTS) + """
+, calls AS (
+  SELECT event_id_pk, product_instance_id_fk AS sub, date_costed_event AS a, date_costed_event + to_seconds(duration) AS b
+  FROM first_events WHERE event_type = 'call' AND date_costed_event IS NOT NULL AND duration > 0),
+running AS (  -- the number in progress can only grow when a call starts
+  SELECT x.sub, x.a, count(DISTINCT y.event_id_pk) AS n
+  FROM calls x JOIN calls y ON y.sub = x.sub AND y.a <= x.a AND y.b > x.a GROUP BY x.sub, x.a)
+SELECT sub AS product_instance_id_fk, max(n) AS peak_calls, arg_max(a, (n, -epoch_us(a))) AS first_at
+FROM running GROUP BY sub HAVING max(n) >= 2"""
+
+
 def revenue_by_product_month(spark: SparkSession, tables_root: str) -> DataFrame:
     """Revenue per product and calendar month, split into usage and charge revenue."""
     t = Tables(spark, tables_root)

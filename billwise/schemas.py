@@ -97,6 +97,7 @@ INPUTS: dict[str, T.StructType] = {
     "charge": CHARGE,
     "payment": PAYMENT,
     "subscriber_delivery": SUBSCRIBER_DELIVERY,
+    "landing_file": _schema(("file_name", T.StringType()), ("delivered_at", T.TimestampNTZType()), ("content", T.StringType())),
     "sms_message": T.StructType([T.StructField("event_id_pk", T.LongType()), T.StructField("message_text", T.StringType())]),
 }
 

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from billwise.llm import decontamination, mixing, quality, sharding, simhash
 from billwise.llm.jobs import QUALITY_THRESHOLD, table
-from billwise.llm.storage import stored
 from billwise.session import run_folder
+from billwise.sources.scratch import stored
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_root: str) -> DataFrame:
