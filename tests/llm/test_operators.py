@@ -11,8 +11,9 @@ import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
-from billwise.llm import (boosting, components, decontamination, materialisation, mixing, personal_data, quality, rules, sharding,
+from billwise.llm import (boosting, decontamination, materialisation, mixing, personal_data, quality, rules, sharding,
                           simhash, substrings, toxicity)
+from billwise.operators.components import connected_components
 from tests.llm.conftest import SCHEMA, documents
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -46,7 +47,7 @@ def test_links_lose_no_pair(spark, bits):
         near = [groups[int(b)] for b in values if int(a ^ b).bit_count() <= bits]
         groups = {k: min(near) if g in near else g for k, g in groups.items()}
     prints = spark.createDataFrame([(int(v),) for v in values.view(np.int64)], "fingerprint bigint")
-    roots = {r.node: r.root for r in components.connected_components(simhash.near_links(prints, bits)).collect()}
+    roots = {r.node: r.root for r in connected_components(simhash.near_links(prints, bits)).collect()}
     got = defaultdict(set)
     for v in values:
         own = int(v.view(np.int64))
@@ -57,12 +58,6 @@ def test_links_lose_no_pair(spark, bits):
     assert sorted(map(sorted, got.values())) == sorted(map(sorted, expected.values()))
 
 
-def test_chain_is_one_component(spark):
-    edges = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101), (7, 7)], "src bigint, dst bigint")
-    roots = {r.node: r.root for r in components.connected_components(edges).collect()}
-    assert len({roots[i] for i in range(61)}) == 1 and roots[100] == roots[101] != roots[0]
-
-
 def test_repeated_spans(spark, odd_rows):
     first = {}
     for i, text, _ in odd_rows:
