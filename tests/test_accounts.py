@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from billwise.operators.components import connected_components
 from billwise.operators.deliveries import csv_records
 from billwise.plans import customers, deliveries, layers, reports
 from tests.conftest import d, money, ts, write_tables
@@ -22,6 +23,12 @@ def test_contacts_link_customers_through_others(spark, tmp_path):
     assert rows == {(1, 1, 3), (3, 1, 3), (4, 1, 3), (2, 2, 1), (5, 5, 1), (6, 6, 1)}
 
 
+def test_chain_is_one_component(spark):
+    edges = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101), (7, 7)], "src bigint, dst bigint")
+    roots = {r.node: r.root for r in connected_components(edges).collect()}
+    assert len({roots[i] for i in range(61)}) == 1 and roots[100] == roots[101] != roots[0]
+
+
 def test_payments_settle_the_oldest_bills_first(spark, tmp_path):
     charge = lambda i, sub, at: {"charge_id_pk": i, "product_instance_id_fk": sub, "date_charge": ts(at), "received_at": ts("2021-09-01")}
     pay = lambda i, customer, amount: {"payment_id_pk": i, "customer_id_fk": customer, "amount": money(amount), "received_at": ts("2021-09-01")}
