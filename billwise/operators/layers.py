@@ -47,9 +47,12 @@ def latest_snapshot(raw: DataFrame) -> DataFrame:
 
 
 def upload_ranks(raw: DataFrame) -> DataFrame:
-    """Distinct non-NULL stamps with their order, newest first (one row per upload)."""
+    """Distinct non-NULL stamps with their order, newest first.
+
+    There is one row per upload, a handful however large each snapshot is.  Callers broadcast it: a shuffle by stamp
+    would put a whole upload into one task.
+    """
     stamps = raw.where(F.col(STAMP).isNotNull()).select(STAMP).distinct()
-    # One row per upload: a handful of rows however large each snapshot is.
     return stamps.select(STAMP, F.row_number().over(Window.orderBy(F.desc(STAMP))).alias("_newest"),
                          F.row_number().over(Window.orderBy(STAMP)).alias("_seq"))
 
@@ -78,7 +81,7 @@ def snapshot_changes(raw: DataFrame, key: str = "customer_id") -> DataFrame:
     ``changed_columns`` lists the differing columns in table order.
     """
     ranks = upload_ranks(raw).where(F.col("_newest") <= 2)
-    rows = raw.join(ranks, STAMP).distinct()
+    rows = raw.join(F.broadcast(ranks), STAMP).distinct()
     cols = [c for c in raw.columns if c != STAMP]
     old = rows.where(F.col("_newest") == 2).select(*[F.col(c).alias(f"o_{c}") for c in cols])
     new = rows.where(F.col("_newest") == 1).select(*[F.col(c).alias(f"n_{c}") for c in cols])
@@ -104,7 +107,7 @@ def snapshot_history(raw: DataFrame, key: str = "customer_id",
     """
     ranks = upload_ranks(raw)
     cols = [c for c in raw.columns if c != STAMP]
-    rows = raw.where(F.col(STAMP).isNotNull()).distinct().join(ranks, STAMP)
+    rows = raw.where(F.col(STAMP).isNotNull()).distinct().join(F.broadcast(ranks), STAMP)
     w = Window.partitionBy(key).orderBy("_seq")
     prev_body = F.lag(F.struct(*cols)).over(w)
     prev_seq = F.lag("_seq").over(w)
@@ -118,8 +121,8 @@ def snapshot_history(raw: DataFrame, key: str = "customer_id",
     seq = ranks.select(F.col("_seq").alias("_s"), F.col(STAMP).alias("_stamp"))
     start = seq.select(F.col("_s").alias("_fs"), F.col("_stamp").alias("valid_from"))
     end = seq.select(F.col("_s").alias("_ts"), F.col("_stamp").alias("valid_to"))
-    return (runs.join(start, F.col("_first") == F.col("_fs"))
-            .join(end, F.col("_last") + 1 == F.col("_ts"), "left")
+    return (runs.join(F.broadcast(start), F.col("_first") == F.col("_fs"))
+            .join(F.broadcast(end), F.col("_last") + 1 == F.col("_ts"), "left")
             .select(key, "valid_from", "valid_to", *keep))
 
 

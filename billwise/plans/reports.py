@@ -505,7 +505,7 @@ def redelivered_usage_report(spark: SparkSession, tables_root: str) -> DataFrame
                  F.count_distinct("received_at").alias("distinct_arrivals"),
                  F.min("received_at").alias("first_received_at"),
                  F.max("received_at").alias("last_received_at"),
-                 (F.count_distinct(body) == 1).alias("identical"))
+                 F.min(body).eqNullSafe(F.max(body)).alias("identical"))
             .where(F.col("arrivals") >= 2))
 
 
