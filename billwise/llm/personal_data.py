@@ -4,9 +4,9 @@ Four strict detectors (e-mail address, IP address, payment card, international p
 Generators propose further spans, which may overlap: numbers written in other ways, and addresses with "at" and
 "dot" spelled out.  No table says which proposals are personal data, so the trees learn from the strict
 finds.  A strict find is also proposed as people write it elsewhere (without the country code, with other
-separators, spelled out), and those are the positive examples.  Parts of a find, and numbers whose check
-digit or value range rules them out, are the negative ones.  The trees see format and context, and thresholds are
-calibrated on proposals that they did not learn from.
+separators, spelled out), and those are the positive examples.  Negative ones are parts of a find, finds with a wrong
+check digit or value range, and a find's digits written as a date, a count or another harmless number.  The trees see
+format and context, and thresholds are calibrated on proposals that they did not learn from.
 """
 
 from __future__ import annotations
@@ -33,7 +33,12 @@ _IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _NUMBER = re.compile(r"[+(]?[0-9][0-9\x20()./-]{5,}[0-9]")
-_SPELLED = re.compile(r"[A-Za-z0-9._%+-]{1,64} ?[(\[]?(?:@| at )[)\]]? ?[A-Za-z0-9-]{1,63}(?: ?[(\[]?(?:\.| dot )[)\]]? ?[A-Za-z0-9-]{2,63}){1,4}")
+_AT = r"(?:@|[(\[]at[)\]]| at )"
+_DOT = r"(?:\.|[(\[]dot[)\]]| dot )"
+_SPELLED = re.compile(rf"[A-Za-z0-9._%+-]{{1,64}} ?{_AT} ?[A-Za-z0-9-]{{1,63}}(?: ?{_DOT} ?[A-Za-z0-9-]{{2,63}}){{1,4}}")
+_HAS_AT = re.compile(_AT)
+_MARKED = re.compile(r"@|[(\[]at[)\]]| dot |[(\[]dot[)\]]")
+_DATED = re.compile(r"(?<![0-9])(?:1[6-9]|20)[0-9]{2}(?![0-9])|(?<![0-9])(?:19|20)[0-9]{2}[01][0-9][0-3][0-9](?![0-9])")
 _DIGIT = re.compile("[0-9]")
 _CUES = re.compile(r"(?i)(phone|tel|call|mobile|fax|mail|contact|card|visa|account|ip|host|address)\W{0,3}$")
 
@@ -73,7 +78,7 @@ def strict_finds(text: str) -> list[Span]:
 
 def proposals(text: str) -> list[tuple[int, int]]:
     """Spans that may be personal data; a number with several groups is proposed from each group on."""
-    found = {(m.start(), m.end()) for m in _SPELLED.finditer(text)} if "@" in text or " at " in text else set()
+    found = {(m.start(), m.end()) for m in _SPELLED.finditer(text)} if _HAS_AT.search(text) else set()
     if _DIGIT.search(text):
         for m in _NUMBER.finditer(text):
             groups = [m.start() + g.start() for g in re.finditer(r"[+(]?[0-9]+", m[0])][:6]
@@ -87,42 +92,72 @@ def describe(text: str, start: int, end: int) -> list[float]:
     groups = re.findall("[0-9]+", span)
     digits = "".join(groups)
     return [len(span), len(digits), len(groups), max(map(len, groups), default=0), len(groups[-1]) if groups else 0,
-            len(groups[0]) if groups else 0, "@" in span or " at " in span, len(re.findall("[A-Za-z]", span)),
+            len(groups[0]) if groups else 0, bool(_HAS_AT.search(span)), len(re.findall("[A-Za-z]", span)),
+            bool(_MARKED.search(span)), ". " in span, bool(_DATED.search(span)),
             span.startswith("+"), "(" in span, span.count("-"), span.count("."), span.count(" "), span.count("/"),
-            before[-1:] in ("+", "-", ".", "(", "/") or before[-1:].isdigit() or before[-2:-1].isdigit(), after in ("-", "/", "(") or after.isdigit(),
+            before[-1:] in ("+", "-", ".", "(", "/") or before[-1:].isdigit() or before[-2:-1].isdigit(), after in ("-", "/", "(", ":") or after.isdigit(),
             bool(_CUES.search(before)), 14 <= len(digits) <= 19 and passes_luhn(digits),
             len(groups) == 4 and all(len(g) <= 3 and int(g) <= 255 for g in groups)]
 
 
 def kind_of(text: str, start: int, end: int) -> str:
     span = text[start:end]
-    if "@" in span or " at " in span:
+    if _HAS_AT.search(span):
         return "email"
     digits = len(_DIGIT.findall(span))
     return "ip" if span.count(".") == 3 and digits <= 12 and " " not in span else "card" if digits >= 14 else "phone"
 
 
+def in_fours(number: str, mark: str) -> str:
+    digits = "".join(_DIGIT.findall(number))
+    return mark.join(digits[i:i + 4] for i in range(0, len(digits), 4))
+
+
 def rewritten(span: str, kind: str) -> list[str]:
     """A find as it is written elsewhere."""
     if kind == "email":
-        return [span.replace("@", " at ").replace(".", " dot "), span.replace("@", " (at) ")]
+        name, domain = span.split("@")
+        return [f"{name} at {domain.replace('.', ' dot ')}", f"{name} (at) {domain}", f"{name} @ {domain}",
+                f"{name}[at]{domain.replace('.', '[dot]')}"]
     if kind == "phone":
         national = re.sub(r"^\+[0-9]{1,2}[ .-]?", "", span)
         return [national, re.sub(r"[() ]+", "-", national).strip("-")]
-    return [span]
+    return [in_fours(span, ".")] if kind == "card" else []
+
+
+def harmless(span: str, kind: str) -> list[str]:
+    """Numbers that look like a find and are none: a spoilt one, and its digits as other numbers are written."""
+    if kind == "email":
+        return []
+    digits = "".join(_DIGIT.findall(span))
+    n = int(digits)
+    if kind == "ip":
+        return [f"{span[:span.rindex('.')]}.{256 + n % 700}"]
+    year, month, day = 1900 + n % 140, n // 7 % 12 + 1, n // 11 % 28 + 1
+    others = [f"{year}-{month:02}-{day:02}", f"{year}-{month:02}-{day:02} {n % 24:02}", f"{day:02}.{month:02}.{year}",
+              f"{day}/{month}/{year}", f"{year}-{year + n % 9}", f"{year}{month:02}{day:02}-{n % 10_000:04}",
+              f"{n % 90}.{digits[:5 + n % 10]}", f"{10 ** 6 + n % 10 ** (7 + n % 3):,}".replace(",", " "),
+              f"978-{digits[0]}-{digits[1:3]}-{digits[3:9]}-{digits[9]}"]
+    chosen = [others[n // 13 % len(others)], others[n // 17 % len(others)]]
+    if kind == "card":
+        spoilt = f"{span[:-1]}{(int(span[-1]) + 1 + n % 9) % 10}"
+        chosen += [spoilt, in_fours(spoilt, " .-"[n % 3])]
+    return chosen
 
 
 def examples(text: str) -> Iterator[tuple[list[float], str, int]]:
-    """Features, kind and label of the proposals in a text, and of rewritten finds in their place."""
+    """Features, kind and label of the proposals in a text, and of other spans in the place of its finds."""
     finds = strict_finds(text)
     exact = {(s, e) for s, _, e in finds}
     for start, end in proposals(text):
         yield describe(text, start, end), kind_of(text, start, end), int((start, end) in exact)
     for start, kind, end in finds:
-        for other in rewritten(text[start:end], kind):
-            around = text[max(0, start - 20):start] + other + text[end:end + 5]
-            at = min(start, 20)
-            yield describe(around, at, at + len(other)), kind, 1
+        span = text[start:end]
+        for label, others in ((1, rewritten(span, kind)), (0, harmless(span, kind))):
+            for other in others:
+                around = text[max(0, start - 20):start] + other + text[end:end + 5]
+                at = min(start, 20)
+                yield describe(around, at, at + len(other)), kind_of(around, at, at + len(other)), label
 
 
 class Redactor:

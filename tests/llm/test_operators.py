@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -131,6 +132,32 @@ def test_personal_data(spark):
     assert "a.b@" not in row.redacted_text and row.redacted_text.endswith("<phone> x@y")
 
 
+def test_strict_detectors_equal_their_patterns():
+    patterns = [r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+                r"[0-9]([\x20-]?[0-9])+", r"\+[0-9][\x20().0-9-]+[0-9]"]
+    digits = lambda found: re.sub("[^0-9]", "", found)
+    holds = [lambda f: True, lambda f: all(int(x) <= 255 for x in f.split(".")),
+             lambda f: 14 <= len(digits(f)) <= 19 and personal_data.passes_luhn(digits(f)), lambda f: 10 <= len(digits(f)) <= 15]
+    draw = random.Random(2)
+    for _ in range(20_000):
+        text = "".join(draw.choices([*"a@.b- +()é%4", "1", "25", "300", "4111 1111 1111 1111"], k=draw.randrange(1, 22)))
+        expected = sorted((m.start(), k, m.end()) for k, p in enumerate(patterns) for m in re.finditer(p, text) if holds[k](m[0]))
+        assert [(s, personal_data.KINDS.index(k), e) for s, k, e in personal_data.strict_finds(text)] == expected
+
+
+def test_learned_selection_of_personal_data(spark, data_dir):
+    redactor = personal_data.train(spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet"))
+    found = lambda text: [(k, text[s:e]) for s, k, e in redactor.add(text, personal_data.strict_finds(text))]
+    # Made-up contacts; the card number is a well-known test number.
+    assert found("Call me on (325) 555-8094 tomorrow") == [("phone", "(325) 555-8094")]
+    assert found("write to alice.b at example dot com please") == [("email", "alice.b at example dot com")]
+    assert found("mail bob (at) example.org now") == [("email", "bob (at) example.org")]
+    assert found("card 4111.1111.1111.1111 paid") == [("card", "4111.1111.1111.1111")]
+    for text in ("Order 20240105-1033 shipped on 2024-01-05 10:20:33", "ISBN 978-3-16-148410-0", "version 10.2.3.400 is out",
+                 "pi is 3.14159265358979", "card 4111 1111 1111 1112", "he was at work. dot com bubble", "83 100 000 people, 1999-2004"):
+        assert found(text) == []
+
+
 def test_boosted_trees_learn_an_interaction():
     x = np.random.default_rng(3).integers(0, 5, (2000, 4)).astype(float)
     y = ((x[:, 0] > 2) ^ (x[:, 2] > 1)).astype(float)
