@@ -6,6 +6,8 @@ needs only the stored bits and no second look at the texts.
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from collections.abc import Callable, Iterable
 
 import numpy as np
@@ -18,24 +20,29 @@ from billwise.llm.text import WordHashes, map_texts, texts_of, window_hashes
 SYMBOLS = b"#*$%&|<>"
 _UPPER = bytes(range(ord("A"), ord("Z") + 1))
 _LOWER = bytes(range(ord("a"), ord("z") + 1))
+_ASCII = bytes(range(128))
+# Scripts written without spaces between words: those of South-East Asia, Tibetan, Chinese, Japanese and Yi.
+_UNSPACED = re.compile("[\u0e00-\u109f\u1780-\u17ff\u1950-\u1aaf\u1b00-\u1b7f\u3000-\u312f\u3190-\ua4cf\ua980-\ua9df"
+                       "\uaa60-\uaadf\uf900-\ufaff\uff00-\uff9f\U00020000-\U0003ffff]")
 
 # A rule's bit is its place in this list.  Append new rules at the end, so that stored ledgers stay valid.
 RULES: list[tuple[str, str]] = [
     ("few_words", "n_words < 20"),
     ("repeated_passages", "100 * n_repeat_words > 30 * n_words"),
     ("symbols", "4 * n_symbols > n_words"),
-    ("shouting", "n_upper > n_lower"),
+    ("shouting", "n_upper > n_lower + n_uncased"),
     ("repeated_lines", "2 * n_dup_lines > n_lines"),
-    ("word_length", "word_chars < 2 * n_words OR word_chars > 20 * n_words"),
+    ("word_length", "word_chars < 2 * n_words OR word_chars > 20 * (n_words + n_unspaced)"),
+    ("short_text", "n_words + n_unspaced < 20"),
 ]
 
 POLICIES: dict[str, list[str]] = {
     "base-1": ["few_words", "repeated_passages"],
-    "prose-1": ["few_words", "repeated_passages", "symbols", "shouting", "repeated_lines", "word_length"],
+    "prose-1": ["short_text", "repeated_passages", "symbols", "shouting", "repeated_lines", "word_length"],
 }
 
 _MEASURES = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words",
-             "n_upper", "n_lower"]
+             "n_upper", "n_lower", "n_uncased", "n_unspaced"]
 
 
 def repeated_words(words: np.ndarray, window: int) -> int:
@@ -52,13 +59,30 @@ def repeated_words(words: np.ndarray, window: int) -> int:
     return int(np.count_nonzero(np.cumsum(edges)))
 
 
+def letters(text: bytes) -> tuple[int, int, int, int]:
+    """Number of upper-case, lower-case and uncased letters, and of characters of scripts without word spaces."""
+    upper, lower = (len(text) - len(text.translate(None, case)) for case in (_UPPER, _LOWER))
+    uncased = unspaced = 0
+    if not text.isascii():
+        for char, n in Counter(text.translate(None, _ASCII).decode()).items():
+            if char.isupper():
+                upper += n
+            elif char.islower():
+                lower += n
+            elif char.isalpha():
+                uncased += n
+            if _UNSPACED.match(char):
+                unspaced += n
+    return upper, lower, uncased, unspaced
+
+
 def measure(text: bytes, hashes: WordHashes, window: int) -> tuple[int, ...]:
     """The values of ``_MEASURES`` for one text."""
     words = text.split()
     lines = [line for line in text.split(b"\n") if line.strip()]
     return (len(words), len(b"".join(words).decode()), len(text) - len(text.translate(None, SYMBOLS)),
             len(lines), len(lines) - len(set(lines)), repeated_words(hashes.of(words), window),
-            len(text) - len(text.translate(None, _UPPER)), len(text) - len(text.translate(None, _LOWER)))
+            *letters(text))
 
 
 def mask_of(rules: Iterable[str]) -> int:
@@ -71,7 +95,8 @@ def rule_ledger(docs: DataFrame, window: int = 8) -> DataFrame:
     """Measurements of every whole text, and ``failed``: the bits of the rules that it breaks.
 
     Returns one row per row of ``docs``.  NULL, empty and blank texts measure zero throughout and fail
-    ``few_words``.  Rows without a ``doc_id`` and repeated rows are measured like any other.  Other
+    ``few_words`` and ``short_text``.  Letters of every script count, and where words are not spaced, each character
+    counts as a word for the rules on length.  Rows without a ``doc_id`` and repeated rows are measured like any other.  Other
     columns are not used.
     """
     def make() -> Callable[[pa.RecordBatch], dict]:

@@ -94,6 +94,15 @@ def test_repeated_words_of_one_text():
     assert rules.measure(" ".join(words).encode(), rules.WordHashes(), 8)[5] == 16
 
 
+def test_prose_policy_in_other_scripts(spark):
+    russian = "Чтобы подключить принтер {} к компьютеру"
+    texts = {1: " ".join(russian.format(f"USB{i}") for i in range(9)), 2: " ".join(f"وصل الطابعة{'' if i else ' USB'} رقم {i}" for i in range(9)),
+             3: "".join(chr(0x4E00 + i * 37) for i in range(400)) + "USB", 4: " ".join("การพิมพ์เอกสารด้วยเครื่อง" + chr(0xE01 + i) for i in range(25)),
+             5: " ".join(russian.format(i).upper() for i in range(9)), 6: " ".join(f"{i}" + "x" * 30 for i in range(30)), 7: "中文" * 4}
+    ledger = rules.rule_ledger(documents(spark, [(i, t, "s") for i, t in texts.items()]))
+    assert {r.doc_id for r in ledger.where(~rules.breaks(rules.POLICIES["prose-1"])).collect()} == {1, 2, 3, 4}
+
+
 def auc(labels, scores):
     pairs = [(a > b) + (a == b) / 2 for a, x in zip(scores, labels) if x for b, y in zip(scores, labels) if not y]
     return sum(pairs) / len(pairs)
