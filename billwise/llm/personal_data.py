@@ -5,7 +5,8 @@ Generators propose further spans, which may overlap: numbers written in other wa
 "dot" spelled out.  No table says which proposals are personal data, so the trees learn from the strict
 finds.  A strict find is also proposed as people write it elsewhere (without the country code, with other
 separators, spelled out), and those are the positive examples.  Negative ones are parts of a find, finds with a wrong
-check digit or value range, and a find's digits written as a date, a count or another harmless number.  The trees see
+check digit or value range, and a find's digits written as a date, a count or another harmless number.  Each is also
+shown next to another number, with the spans that run across both as negative examples.  The trees see
 format and context, and thresholds are calibrated on proposals that they did not learn from.
 """
 
@@ -40,6 +41,9 @@ _HAS_AT = re.compile(_AT)
 _MARKED = re.compile(r"@|[(\[]at[)\]]| dot |[(\[]dot[)\]]")
 _DATED = re.compile(r"(?<![0-9])(?:1[6-9]|20)[0-9]{2}(?![0-9])|(?<![0-9])(?:19|20)[0-9]{2}[01][0-9][0-3][0-9](?![0-9])")
 _DIGIT = re.compile("[0-9]")
+_GROUP = re.compile("[+(]?[0-9]+")
+_MOST_DIGITS = 19  # of a payment card; the other kinds have fewer
+_SCORED_AT_ONCE = 10_000
 _CUES = re.compile(r"(?i)(phone|tel|call|mobile|fax|mail|contact|card|visa|account|ip|host|address)\W{0,3}$")
 
 
@@ -77,12 +81,19 @@ def strict_finds(text: str) -> list[Span]:
 
 
 def proposals(text: str) -> list[tuple[int, int]]:
-    """Spans that may be personal data; a number with several groups is proposed from each group on."""
+    """Spans that may be personal data; of numbers in a row, every run of groups with few enough digits for one."""
     found = {(m.start(), m.end()) for m in _SPELLED.finditer(text)} if _HAS_AT.search(text) else set()
     if _DIGIT.search(text):
         for m in _NUMBER.finditer(text):
-            groups = [m.start() + g.start() for g in re.finditer(r"[+(]?[0-9]+", m[0])][:6]
-            found.update((g, m.end()) for g in groups if m.end() - g >= 7)
+            groups = [(g.start(), g.end(), len(g[0].lstrip("+("))) for g in _GROUP.finditer(text, m.start(), m.end())]
+            for i, (start, _, _) in enumerate(groups):
+                digits = 0
+                for _, end, n in groups[i:i + _MOST_DIGITS]:
+                    digits += n
+                    if digits > _MOST_DIGITS:
+                        break
+                    if end - start >= 7:
+                        found.add((start, end))
     return sorted(found)
 
 
@@ -145,6 +156,13 @@ def harmless(span: str, kind: str) -> list[str]:
     return chosen
 
 
+def beside(span: str, before: str, after: str) -> list[tuple[str, str]]:
+    """The surroundings of a find with another number next to it."""
+    n = int("".join(_DIGIT.findall(span)) or 0)
+    other = str(n % 10 ** (1 + n % 4))
+    return [(f"{before}{other} ", after), (before, f"{('. ', ' ', ', ')[n % 3]}{other} {after}")]
+
+
 def examples(text: str) -> Iterator[tuple[list[float], str, int]]:
     """Features, kind and label of the proposals in a text, and of other spans in the place of its finds."""
     finds = strict_finds(text)
@@ -155,9 +173,13 @@ def examples(text: str) -> Iterator[tuple[list[float], str, int]]:
         span = text[start:end]
         for label, others in ((1, rewritten(span, kind)), (0, harmless(span, kind))):
             for other in others:
-                around = text[max(0, start - 20):start] + other + text[end:end + 5]
-                at = min(start, 20)
-                yield describe(around, at, at + len(other)), kind_of(around, at, at + len(other)), label
+                before, after = text[max(0, start - 20):start], text[end:end + 5]
+                for left, right in ((before, after), *beside(span, before, after)):
+                    around, own = left + other + right, (len(left), len(left) + len(other))
+                    yield describe(around, *own), kind_of(around, *own), label
+                    for s, e in proposals(around):
+                        if (s, e) != own and s < own[1] and own[0] < e:
+                            yield describe(around, s, e), kind_of(around, s, e), 0
 
 
 class Redactor:
@@ -185,14 +207,19 @@ class Redactor:
     def add(self, text: str, finds: list[Span]) -> list[Span]:
         """The finds and the best proposals that overlap neither a find nor each other."""
         spans = proposals(text)
-        spans = [(s, e) for s, e in spans if not any(a < e and s < b for a, _, b in finds)] if finds else spans
+        taken = bytearray(len(text))
+        for start, _, end in finds:
+            taken[start:end] = b"\1" * (end - start)
+        spans = [(s, e) for s, e in spans if taken.find(1, s, e) < 0]
         if not spans:
             return finds
-        scores, out, added = self.trees.predict(np.array([describe(text, s, e) for s, e in spans], float)), list(finds), []
+        scores = np.concatenate([self.trees.predict(np.array([describe(text, s, e) for s, e in spans[i:i + _SCORED_AT_ONCE]], float))
+                                 for i in range(0, len(spans), _SCORED_AT_ONCE)])
+        out = list(finds)
         for i in np.argsort(-scores, kind="stable"):
             (start, end), kind = spans[i], kind_of(text, *spans[i])
-            if scores[i] >= self.thresholds[kind] and not any(a < end and start < b for a, b in added):
-                added.append((start, end))
+            if scores[i] >= self.thresholds[kind] and taken.find(1, start, end) < 0:
+                taken[start:end] = b"\1" * (end - start)
                 out.append((start, kind, end))
         return sorted(out, key=lambda s: (s[0], KINDS.index(s[1]), s[2]))
 

@@ -162,7 +162,10 @@ def test_learned_selection_of_personal_data(spark, data_dir):
     assert found("write to alice.b at example dot com please") == [("email", "alice.b at example dot com")]
     assert found("mail bob (at) example.org now") == [("email", "bob (at) example.org")]
     assert found("card 4111.1111.1111.1111 paid") == [("card", "4111.1111.1111.1111")]
-    for text in ("Order 20240105-1033 shipped on 2024-01-05 10:20:33", "ISBN 978-3-16-148410-0", "version 10.2.3.400 is out",
+    phone = ("phone", "(325) 555-8094")
+    assert found("Call (325) 555-8094. 3 people came") == found("1 2 3 4 5 6 7 (325) 555-8094") == [phone]
+    assert found("(325) 555-8094 190.137.223.204") == [phone, ("ip", "190.137.223.204")]
+    for text in ("1 2 3 4 5 6 7 8 9 10 11 12 13 14 15", "Order 20240105-1033 shipped on 2024-01-05 10:20:33", "ISBN 978-3-16-148410-0", "version 10.2.3.400 is out",
                  "pi is 3.14159265358979", "card 4111 1111 1111 1112", "he was at work. dot com bubble", "83 100 000 people, 1999-2004"):
         assert found(text) == []
 
