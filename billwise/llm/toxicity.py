@@ -88,7 +88,7 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = 12_000, most_parts:
     share = F.col("toxic") / (F.col("toxic") + F.col("clean"))
     # The chance that a part of usual texts is found in so many toxic ones is exp(-evidence) at most.
     evidence = F.col("toxic") * F.log(share / base) + F.when(F.col("clean") > 0, F.col("clean") * F.log((1 - share) / (1 - base))).otherwise(0)
-    chosen = (held.where(share > 2 * base).withColumn("evidence", evidence).where(F.col("evidence") > 12)
+    chosen = (held.where(share > base).withColumn("evidence", evidence).where(F.col("evidence") > 12)
               .orderBy(F.desc("evidence"), "part").limit(most_parts).collect())
     place = {bytes(r["part"]): i for i, r in enumerate(chosen)}
 

@@ -117,6 +117,15 @@ def test_classifiers_on_the_held_out_fold(spark, data_dir, label):
     assert auc([r[0] for r in rows], [r[1] for r in rows]) > 0.93
 
 
+def test_toxicity_from_balanced_labels(spark, data_dir):
+    docs, labels = (spark.read.parquet(f"{data_dir}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
+    clean = labels.where("toxic = 0").orderBy("doc_id").limit(labels.where("toxic = 1").count())
+    rates, leak = toxicity.train(docs, labels.where("toxic = 1").union(clean))
+    rows = (toxicity.toxicity_scores(docs, rates, leak).join(labels, "doc_id")
+            .where("crc32(cast(doc_id AS string)) % 5 = 0").select("toxic", "score").collect())
+    assert auc([r.toxic for r in rows], [r.score for r in rows]) > 0.93
+
+
 def test_classifiers_without_labels_and_with_odd_rows(spark, odd_rows):
     docs, none = documents(spark, odd_rows), spark.createDataFrame([], "doc_id bigint, quality int, toxic int")
     good = quality.quality_scores(docs, quality.train(docs, none), carry=docs.columns).collect()
