@@ -10,7 +10,7 @@ radius: it has at most about 2,000 different fingerprints for two bits, however
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import combinations, repeat
 
 import numpy as np
@@ -43,13 +43,16 @@ def fingerprint(text: bytes, shingle_words: int, seed: int = 42) -> int:
     return int(np.packbits(ones * 2 > len(hashes), bitorder="little").view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """``doc_id`` and the 64-bit ``fingerprint`` (as a signed long) of every whole text."""
+def fingerprints(docs: DataFrame, shingle_words: int = 3, carry: Sequence[str] = ()) -> DataFrame:
+    """``doc_id``, the 64-bit ``fingerprint`` (as a signed long) of every whole text, and ``document`` if ``carry`` names columns."""
+    rows = docs.select(F.col("doc_id").cast("bigint"), "text",
+                       *([F.struct(*[docs[c] for c in carry]).alias("document")] if carry else []))
+    kept = [c for c in rows.columns if c != "text"]
+
     def run(batch: pa.RecordBatch) -> dict:
         values = np.array([fingerprint(t, shingle_words) for t in texts_of(batch)], np.uint64)
-        return {"doc_id": batch.column("doc_id"), "fingerprint": values.view(np.int64)}
-    return map_texts(docs.select(F.col("doc_id").cast("bigint"), "text"), lambda: run,
-                     "doc_id bigint, fingerprint bigint")
+        return {**{c: batch.column(c) for c in kept}, "fingerprint": values.view(np.int64)}
+    return map_texts(rows, lambda: run, rows.drop("text").withColumn("fingerprint", F.lit(0).cast("bigint")).schema)
 
 
 def error_patterns(reach: int) -> list[np.ndarray]:
@@ -132,7 +135,7 @@ def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
             .mapInArrow(run, "src bigint, dst bigint").distinct())
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
+def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2, carry: Sequence[str] = ()) -> DataFrame:
     """Group documents whose fingerprints are linked, directly or through others.
 
     Returns one row per row of ``docs``: ``doc_id``, ``fingerprint`` (16 hex digits) and
@@ -140,22 +143,25 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
     shingles of ``shingle_words`` words, repeats included; a shorter text is one shingle.  NULL,
     empty and blank texts have fingerprint zero and are linked like any other.  Rows without a
     ``doc_id`` take part; a group of nothing else has a NULL ``component_id``.  Repeated rows stay.
-    Other columns are not used.  Fingerprints may differ in 0 to 4 bits: up to two bits a
+    Other columns are not used.  If ``carry`` names columns, a struct ``document`` holds them, and ``component`` tells
+    groups apart even where ids are missing or shared.  Fingerprints may differ in 0 to 4 bits: up to two bits a
     fingerprint goes to 33 anchors at most, beyond that to about 700.
     """
     if not 0 <= max_bits <= 4:
         raise ValueError("max_bits must be between 0 and 4")
     folder = run_folder(docs.sparkSession, "near-duplicates")
-    prints = stored(fingerprints(docs, shingle_words), f"{folder}/fingerprints")
+    prints = stored(fingerprints(docs, shingle_words, carry), f"{folder}/fingerprints")
     # One row per distinct fingerprint, so exact copies are never compared.
     nodes = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), f"{folder}/distinct")
     labels = connected_components(near_links(nodes.select("fingerprint"), max_bits))
     linked = stored(labels.join(nodes, labels["node"] == nodes["fingerprint"])
                     .select("fingerprint", "root", "first_id"), f"{folder}/linked")
     groups = linked.groupBy("root").agg(F.min("first_id").alias("group_id"))
-    members = linked.join(groups, "root").select("fingerprint", "group_id")
+    members = linked.join(groups, "root").select("fingerprint", "group_id", "root")
     named = stored(nodes.join(members, "fingerprint", "left")
-                   .select("fingerprint", F.coalesce("group_id", "first_id").alias("component_id")),
+                   .select("fingerprint", F.coalesce("group_id", "first_id").alias("component_id"),
+                           *([F.coalesce("root", "fingerprint").alias("component")] if carry else [])),
                    f"{folder}/named")
     return (prints.join(named, "fingerprint")
-            .select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"))
+            .select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id",
+                    *(["component", "document"] if carry else [])))

@@ -24,14 +24,15 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_root: str) -> DataFra
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_root: str) -> DataFrame:
-    """Keep the first document of every group of near-duplicates.
+    """Keep one document of every group of near-duplicates, the one with the smallest ``doc_id``.
 
-    Rows without a ``doc_id`` cannot be told apart by it and stay.  Of rows that share the id that is kept, one stays.
+    Rows are told apart by a digest of all their columns, so ids may be shared or missing.  Only digests are grouped.
     """
-    groups = simhash.near_duplicates(docs, shingle_words=3, max_bits=2)
-    firsts = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return (docs.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-            .unionByName(docs.where("doc_id IS NULL")))
+    marked = docs.withColumn("row_digest", F.sha2(F.to_json(F.struct(*docs.columns)), 256))
+    groups = simhash.near_duplicates(marked, shingle_words=3, max_bits=2, carry=["row_digest"])
+    firsts = (groups.groupBy("component").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "document.row_digest")).alias("first"))
+              .select("first.row_digest"))
+    return marked.join(firsts, "row_digest", "left_semi").dropDuplicates(["row_digest"]).select(*docs.columns)
 
 
 def drop_benchmarks(spark: SparkSession, docs: DataFrame, tables_root: str) -> DataFrame:

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
+import corpus_pipeline
 from billwise.llm import (boosting, decontamination, materialisation, mixing, personal_data, quality, rules, sharding,
                           simhash, substrings, toxicity)
 from billwise.operators.components import connected_components
@@ -38,6 +39,17 @@ def test_fingerprints_and_groups(spark, odd_rows):
     assert {200, 201, 202, 203, 204, 3} <= ids[3] and {300, 301, 302} <= ids[300]
 
 
+def test_one_of_each_group_stays_whatever_its_id(spark):
+    text = lambda name: " ".join(f"{name}{i}" for i in range(40))
+    rows = [(1, text("a"), "s"), (1, text("b"), "s"), (1, text("b"), "s"), (2, text("b"), "s"), (None, text("a"), "s"),
+            (None, text("c"), "s"), (None, text("c"), "t"), (None, text("d"), "s"), (3, text("d"), "s"), (3, text("e"), "s")]
+    docs = documents(spark, rows)
+    kept = corpus_pipeline.keep_one_of_each(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter(
+        [(1, text("a")), (1, text("b")), (None, text("c")), (3, text("d")), (3, text("e"))])
+
+
 @pytest.mark.parametrize("bits", [0, 1, 2, 3])
 def test_links_lose_no_pair(spark, bits):
     draw = np.random.default_rng(bits)
