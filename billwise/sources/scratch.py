@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def stored(df: DataFrame, path: str) -> DataFrame:
+def stored(df: DataFrame, path: str, compression: str | None = None) -> DataFrame:
     """Write ``df`` to ``path``, a new folder on shared storage, and read it back.
 
     This cuts the lineage, so a lost executor repeats none of the work before it, and frees the
@@ -18,7 +18,7 @@ def stored(df: DataFrame, path: str) -> DataFrame:
     before = conf.get(_FREE_SHUFFLE_FILES, "false")
     conf.set(_FREE_SHUFFLE_FILES, "true")
     try:
-        df.write.parquet(path)
+        df.write.parquet(path, compression=compression)
     finally:
         conf.set(_FREE_SHUFFLE_FILES, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
