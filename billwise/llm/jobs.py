@@ -10,12 +10,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billwise.llm import (decontamination, materialisation, mixing, personal_data, quality, rules, sharding, simhash,
-                          substrings, toxicity)
+from billwise.llm import (alignment, decontamination, divergence, materialisation, mixing, packing, personal_data, quality, rules,
+                          sharding, simhash, substrings, toxicity)
 from billwise.llm.samples import in_held_out_fold
 from billwise.session import run_folder
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
+BYTE_FILE = "byte_bpe_50k.json"
+PIECE_FILE = "piece_bpe_32k.model"
 QUALITY_THRESHOLD = 0.3
 TOXICITY_THRESHOLD = 0.5
 
@@ -93,3 +95,25 @@ def benchmark_leaks(spark: SparkSession, tables_root: str) -> DataFrame:
     """Benchmark items that documents contain, one row a document and item."""
     return (decontamination.contained_items(table(spark, tables_root, "documents"), table(spark, tables_root, "benchmark"))
             .select("doc_id", F.inline("hits")))
+
+
+def vocabulary(name: str) -> bytes:
+    """A vocabulary file from the folder that the environment variable TOKENIZER_DIR names."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        return file.read()
+
+
+def aligned_tokens(spark: SparkSession, tables_root: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary line up in every document, and how usual its links are."""
+    return alignment.align_tokens(table(spark, tables_root, "documents"), vocabulary(BYTE_FILE).decode(), vocabulary(PIECE_FILE))
+
+
+def packed_sequences(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Where every document's tokens lie in sequences of 2,048 tokens."""
+    packed = packing.pack_documents(table(spark, tables_root, "documents"), vocabulary(BYTE_FILE).decode(), end=0, size=2048)
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def source_audit(spark: SparkSession, tables_root: str) -> DataFrame:
+    """How far the sources of each language are apart, and the terms that each one uses most above its language."""
+    return divergence.source_divergence(table(spark, tables_root, "documents"), min_documents=10, top_terms=10)
