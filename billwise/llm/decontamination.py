@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from billwise.llm.text import WordHashes, map_texts, texts_of, window_hashes
+from billwise.llm.text import WordHashes, carried, map_texts, texts_of, window_hashes
 
 _HITS = pa.list_(pa.struct([("item_id", pa.int64()), ("containment", pa.float64())]))
 _HITS_DDL = "array<struct<item_id: bigint, containment: double>>"
@@ -49,8 +49,6 @@ def build_index(items: list[tuple[int | None, str | None]], length: int, contain
     hashes = WordHashes()
     for item_id, text in items:
         own = frozenset(shingles_of((text or "").encode(), length))
-        if not own:
-            continue
         largest = (1 << len(own).bit_length()) - 1  # of the item's size partition
         sketch = np.unique(window_hashes(hashes.of((text or "").encode().lower().split()), length))
         for value in sketch[:largest - ceil(containment * largest - _ROUNDING) + 1]:
@@ -89,8 +87,8 @@ def contained_items(docs: DataFrame, benchmark: DataFrame, carry: Sequence[str]
     Returns one row per row of ``docs``: ``doc_id``, ``hits`` (a list of ``item_id`` and ``containment``, empty
     for a clean document) and, if ``carry`` names columns, a struct ``document`` with them.  An item is
     contained if at least ``containment`` of its distinct shingles of ``shingle_words`` words, A-Z in lower
-    case, occur in the document.  NULL and empty texts, and items with fewer words than a shingle, match
-    nothing.  Repeated rows and items are reported one by one.
+    case, occur in the document.  An item with fewer words is a single shingle of all of them.  NULL texts and texts
+    without a word match nothing.  Repeated rows and items are reported one by one.
 
     Benchmarks are searched in blocks of ``block_bytes`` of text.  A block is sent to every task; however
     many blocks there are, the documents are read once and not shuffled.
@@ -99,18 +97,21 @@ def contained_items(docs: DataFrame, benchmark: DataFrame, carry: Sequence[str]
     so_far = F.sum(F.octet_length("text")).over(Window.orderBy("item_id", "text").rowsBetween(Window.unboundedPreceding, -1))
     items = items.withColumn("block", F.floor(F.coalesce(so_far, F.lit(0)) / block_bytes))
     out = docs.select(F.col("doc_id").cast("bigint"), F.col("text"), F.array().cast(_HITS_DDL).alias("hits"),
-                      *([F.struct(*[docs[c] for c in carry]).alias("document")] if carry else []))
+                      *carried(docs, carry))
     schema = out.schema
     for (block,) in items.select("block").distinct().orderBy("block").collect():
-        index = build_index([(r["item_id"], r["text"]) for r in items.where(F.col("block") == block).collect()],
-                            shingle_words, containment)
+        by_length: dict[int, list] = defaultdict(list)
+        for r in items.where(F.col("block") == block).collect():
+            by_length[min(len(r["text"].encode().split()), shingle_words)].append((r["item_id"], r["text"]))
+        indexes = {n: build_index(own, n, containment) for n, own in by_length.items() if n}
 
-        def make(index: Index = index) -> Callable[[pa.RecordBatch], dict]:
+        def make(indexes: dict[int, Index] = indexes) -> Callable[[pa.RecordBatch], dict]:
             hashes = WordHashes()
 
             def run(batch: pa.RecordBatch) -> dict:
-                new = search(texts_of(batch), index, hashes, shingle_words, containment)
-                hits = pa.array([a + b for a, b in zip(batch.column("hits").to_pylist(), new)], _HITS)
+                texts = texts_of(batch)
+                new = [search(texts, index, hashes, n, containment) for n, index in indexes.items()]
+                hits = pa.array([list(chain(*found)) for found in zip(batch.column("hits").to_pylist(), *new)], _HITS)
                 return {c: hits if c == "hits" else batch.column(c) for c in batch.schema.names}
             return run
         out = map_texts(out, make, schema)

@@ -38,11 +38,11 @@ def repeated_passages(spark: SparkSession, tables_root: str) -> DataFrame:
 
 
 def rule_verdicts(spark: SparkSession, tables_root: str) -> DataFrame:
-    """Rule measurements and failure bits of every document, with the verdicts of the base and the prose policy."""
+    """Rule measurements and failure bits of every document, with the verdicts of the base policy and of both policies."""
     ledger = rules.rule_ledger(table(spark, tables_root, "documents"))
     return ledger.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          rules.breaks(rules.POLICIES["base-1"]).alias("base_failed"),
-                         (~rules.breaks(rules.POLICIES["prose-1"])).alias("kept"), "failed")
+                         (~rules.breaks(rules.POLICIES["base-1"] + rules.POLICIES["prose-1"])).alias("kept"), "failed")
 
 
 def quality_of_documents(spark: SparkSession, tables_root: str) -> DataFrame:

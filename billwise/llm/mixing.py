@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from billwise.llm.text import word_count
+from billwise.llm.text import carried, word_count
 from billwise.session import run_folder
 from billwise.sources.scratch import stored
 
@@ -109,7 +109,7 @@ def mix_sources(docs: DataFrame, carry: Sequence[str] = (), seed: int = 17, leaf
     spark = docs.sparkSession
     folder = run_folder(spark, "mixing")
     rows = docs.select(F.col("doc_id").cast("bigint"), F.col("source").cast("string"), word_count(F.col("text")).alias("size"),
-                       *([F.struct(*[docs[c] for c in carry]).alias("document")] if carry else []))
+                       *carried(docs, carry))
     if not carry:
         rows = stored(rows, f"{folder}/sizes")
     sources = stored(rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("n")),

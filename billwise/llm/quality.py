@@ -11,13 +11,14 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from billwise.llm.samples import labelled_sample
-from billwise.llm.text import map_texts, texts_of
+from billwise.llm.text import carried, map_texts, texts_of
 
 PASSAGE_BYTES = 512
+SLICE_BYTES = 1 << 20  # encoding takes about 25 bytes of memory for each byte of text
 _SPACE, _LINE, _OTHER, _UPPER, _DIGIT, _SYMBOL, _STOP, _SHOUT, _FOREIGN = range(9)
 _KINDS = np.full(256, _OTHER, np.uint8)
 _KINDS[list(b" \t\v\f\r")] = _SPACE
@@ -116,20 +117,23 @@ class AttentionScorer:
         return self
 
 
-def train(docs: DataFrame, labels: DataFrame, sample: int = 8000, passages: int = 64) -> AttentionScorer:
-    """Fit on at most ``sample`` labelled texts outside the held-out fold.
+def train(docs: DataFrame, labels: DataFrame, sample: int = 8000, passages: int = 1 << 18) -> AttentionScorer:
+    """Fit on at most ``sample`` labelled texts outside the held-out fold, each with all its passages.
 
-    Of a sampled text longer than ``passages`` passages, that many evenly spaced ones are used to learn from, which bounds
-    what the driver holds.  Without labels the scorer is untrained and gives 0.5 to everything.
+    ``passages`` bounds what the driver holds: texts are taken in the order of their ids' hashes until they have so many
+    passages together.  Without labels the scorer is untrained and gives 0.5 to everything.
     """
     def make() -> Callable[[pa.RecordBatch], dict]:
         def run(batch: pa.RecordBatch) -> dict:
             measures, counts = encode(texts_of(batch))
             bags = np.split(measures.astype(np.float32), np.cumsum(counts)[:-1])
-            bags = [b if len(b) <= passages else b[np.linspace(0, len(b) - 1, passages).astype(int)] for b in bags]
-            return {"label": batch.column("label"), "bag": pa.array([b.tobytes() for b in bags], pa.binary())}
+            return {"doc_id": batch.column("doc_id"), "label": batch.column("label"), "passages": counts,
+                    "bag": pa.array([b.tobytes() for b in bags], pa.binary())}
         return run
-    rows = map_texts(labelled_sample(docs, labels, "quality", sample).orderBy("doc_id"), make, "label int, bag binary").collect()
+    encoded = map_texts(labelled_sample(docs, labels, "quality", sample), make, "doc_id long, label int, passages long, bag binary", SLICE_BYTES)
+    # Over the encoded sample alone, which is under a tenth of its texts.
+    before = F.sum("passages").over(Window.orderBy(F.xxhash64("doc_id"), "doc_id", "bag").rowsBetween(Window.unboundedPreceding, -1))
+    rows = encoded.withColumn("before", F.coalesce(before, F.lit(0))).where(F.col("before") < passages).orderBy("doc_id", "bag").collect()
     scorer = AttentionScorer()
     if not rows:
         scorer.weights["out"][:] = 0
@@ -145,17 +149,18 @@ def quality_scores(docs: DataFrame, scorer: AttentionScorer, carry: tuple[str, .
     512-byte passage with most attention) and, if ``carry`` names columns, a struct ``document`` with them.
     NULL and empty texts are one empty passage and are scored as such.  Only the text is looked at.
     """
-    rows = docs.select(F.col("doc_id").cast("bigint"), "text",
-                       *([F.struct(*[docs[c] for c in carry]).alias("document")] if carry else []))
+    # A carried text is sent to the workers once, inside its document.
+    place = list(carry).index("text") if "text" in carry else None
+    rows = docs.select(F.col("doc_id").cast("bigint"), *(["text"] if place is None else []), *carried(docs, carry))
     kept = [f for f in rows.schema.fields if f.name != "text"]
 
     def make() -> Callable[[pa.RecordBatch], dict]:
         def run(batch: pa.RecordBatch) -> dict:
-            measures, counts = encode(texts_of(batch))
+            measures, counts = encode(texts_of(batch, place))
             found = scorer.forward(measures, counts)
             deciding = [int(a.argmax()) for a in np.split(found["attention"], np.cumsum(counts)[:-1])]
             return {**{f.name: batch.column(f.name) for f in kept}, "score": found["score"],
                     "deciding_passage": pa.array(deciding, pa.int32())}
         return run
     schema = rows.drop("text").withColumns({"score": F.lit(0.0), "deciding_passage": F.lit(0)}).schema
-    return map_texts(rows, make, schema)
+    return map_texts(rows, make, schema, SLICE_BYTES, place)

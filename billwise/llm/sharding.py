@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from billwise.llm.text import carried
+
 CELLS = 4096
 _NODES_PER_SHARD = 128
 
@@ -66,7 +68,7 @@ def shard_rows(docs: DataFrame, shards: int = 8, carry: Sequence[str] = (), cell
     spark = docs.sparkSession
     rows = docs.select(F.col("doc_id").cast("bigint"), (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("bigint").alias("size"),
                        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
-                       *([F.struct(*[docs[c] for c in carry]).alias("document")] if carry else []))
+                       *carried(docs, carry))
     rows = (rows.withColumn("_point", F.xxhash64("doc_id", "text_crc32"))
             .withColumn("_cell", F.pmod("_point", F.lit(cells)).cast("int")))
     counts = {r["_cell"]: r["count"] for r in rows.groupBy("_cell").count().collect()}  # one row a cell at most

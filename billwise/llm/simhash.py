@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from billwise.llm.text import map_texts, texts_of
+from billwise.llm.text import carried, map_texts, texts_of
 from billwise.operators.components import connected_components
 from billwise.session import run_folder
 from billwise.sources.scratch import stored
@@ -46,7 +46,7 @@ def fingerprint(text: bytes, shingle_words: int, seed: int = 42) -> int:
 def fingerprints(docs: DataFrame, shingle_words: int = 3, carry: Sequence[str] = ()) -> DataFrame:
     """``doc_id``, the 64-bit ``fingerprint`` (as a signed long) of every whole text, and ``document`` if ``carry`` names columns."""
     rows = docs.select(F.col("doc_id").cast("bigint"), "text",
-                       *([F.struct(*[docs[c] for c in carry]).alias("document")] if carry else []))
+                       *carried(docs, carry))
     kept = [c for c in rows.columns if c != "text"]
 
     def run(batch: pa.RecordBatch) -> dict:

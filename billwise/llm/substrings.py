@@ -1,10 +1,8 @@
-"""Remove passages that an earlier document already has, by relative Lempel-Ziv parsing.
+"""Remove passages that an earlier document already has, by an exact index of all phrases.
 
-The reference is every phrase of ``phrase_words`` consecutive words in the corpus.  It is indexed in
-blocks by phrase hash, and each block knows the first document that holds a phrase.  Every document is
-parsed greedily against all blocks: a factor starts at the first phrase that an earlier document has
-and goes on word by word for as long as the next phrase has been seen too.  At a factor's boundary the
-parse resumes with the phrase that overlaps it, so no repeated phrase is lost between two factors.
+The index holds every phrase of ``phrase_words`` consecutive words in the corpus, in blocks by phrase hash, and each block
+knows the first document that holds a phrase.  In every document, neighbouring phrases that an earlier document has too
+are merged into one span, so no repeated phrase is lost between two spans.
 """
 
 from __future__ import annotations

@@ -6,12 +6,12 @@ A word is a run of bytes other than space and the control characters tab to carr
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -24,16 +24,33 @@ def word_count(text):
     return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("bigint")
 
 
-def texts_of(batch: pa.RecordBatch, column: str = "text") -> list[bytes]:
-    """The column's values as UTF-8 bytes, empty for NULL."""
-    return [t or b"" for t in batch.column(column).cast(pa.large_binary()).to_pylist()]
+def carried(docs: DataFrame, carry: Sequence[str]) -> list[Column]:
+    """The columns that ``carry`` names as one struct ``document``, whatever they are called; nothing if there are none."""
+    return [F.struct(*[docs[f"`{name.replace('`', '``')}`"].alias(name) for name in carry]).alias("document")] if carry else []
 
 
-def in_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
-              slice_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def free_name(name: str, taken: Sequence[str]) -> str:
+    """``name``, followed by as many underscores as it takes to differ from ``taken``, in any case."""
+    taken = {t.lower() for t in taken}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def text_column(batch: pa.RecordBatch, place: int | None = None) -> pa.Array:
+    """The column ``text``, or the value at ``place`` in the struct ``document``."""
+    return batch.column("text") if place is None else pc.struct_field(batch.column("document"), [place])
+
+
+def texts_of(batch: pa.RecordBatch, place: int | None = None) -> list[bytes]:
+    """The texts as UTF-8 bytes, empty for NULL."""
+    return [t or b"" for t in text_column(batch, place).cast(pa.large_binary()).to_pylist()]
+
+
+def in_slices(batches: Iterator[pa.RecordBatch], slice_bytes: int = 4 << 20, place: int | None = None) -> Iterator[pa.RecordBatch]:
     """Cut batches into slices of about ``slice_bytes`` of text, which bounds what a task unpacks at once."""
     for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        sizes = pc.fill_null(pc.binary_length(text_column(batch, place)), 0).to_numpy(zero_copy_only=False)
         part = np.cumsum(sizes, dtype=np.int64) // slice_bytes
         starts = [0, *np.flatnonzero(np.diff(part)) + 1, batch.num_rows]
         for start, end in zip(starts, starts[1:]):
@@ -41,15 +58,16 @@ def in_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
                 yield batch.slice(start, end - start)
 
 
-def map_texts(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], dict]], schema: str) -> DataFrame:
-    """Apply a function to slices of ``df``, which has a ``text`` column.
+def map_texts(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], dict]], schema: str, slice_bytes: int = 4 << 20,
+              place: int | None = None) -> DataFrame:
+    """Apply a function to slices of ``df``, which has a ``text`` column, or a text at ``place`` in its struct ``document``.
 
     ``make`` runs once in each task and returns the function.  That turns a slice into the result's
     columns by name; what ``make`` prepares is kept for the whole task.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         function = make()
-        for batch in in_slices(batches):
+        for batch in in_slices(batches, slice_bytes, place):
             columns = function(batch)
             yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c)
                                               for c in columns.values()], names=list(columns))

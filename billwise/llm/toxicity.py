@@ -62,7 +62,7 @@ def fit_rates(counts: list[dict[int, int]], labels: np.ndarray, n_parts: int, st
     return rates, float(leak)
 
 
-def train(docs: DataFrame, labels: DataFrame, sample: int = 12_000, most_parts: int = 2000) -> tuple[dict[bytes, float], float]:
+def train(docs: DataFrame, labels: DataFrame, sample: int = 12_000, most_parts: int = 20_000) -> tuple[dict[bytes, float], float]:
     """Learn the rates from at most ``sample`` labelled texts outside the held-out fold.
 
     A part is considered if toxic texts hold it more often than chance allows, given how many parts there are;
@@ -86,9 +86,11 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = 12_000, most_parts:
     held = map_texts(texts, make_pairs, "part binary, toxic long, clean long").groupBy("part").agg(
         F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     share = F.col("toxic") / (F.col("toxic") + F.col("clean"))
-    # The chance that a part of usual texts is found in so many toxic ones is exp(-evidence) at most.
+    # The chance that a part of usual texts is found in so many toxic ones is exp(-evidence) at most.  With this
+    # threshold about one of all parts passes by chance.
+    chance = math.log(max(held.count(), 1))
     evidence = F.col("toxic") * F.log(share / base) + F.when(F.col("clean") > 0, F.col("clean") * F.log((1 - share) / (1 - base))).otherwise(0)
-    chosen = (held.where(share > base).withColumn("evidence", evidence).where(F.col("evidence") > 12)
+    chosen = (held.where(share > base).withColumn("evidence", evidence).where(F.col("evidence") > chance)
               .orderBy(F.desc("evidence"), "part").limit(most_parts).collect())
     place = {bytes(r["part"]): i for i, r in enumerate(chosen)}
 

@@ -13,7 +13,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 import corpus_pipeline
-from billwise.llm import (boosting, decontamination, materialisation, mixing, personal_data, quality, rules, sharding,
+from billwise.llm import (boosting, decontamination, jobs, materialisation, mixing, personal_data, quality, rules, sharding,
                           simhash, substrings, toxicity)
 from billwise.operators.components import connected_components
 from tests.llm.conftest import SCHEMA, documents
@@ -234,11 +234,12 @@ def test_contained_items(spark, odd_rows):
     item = " ".join(f"shared{i}" for i in range(5, 25))
     items = [(1, item), (2, item.upper() + " a b"), (3, "other words that nobody ever wrote down here"), (4, "x"), (5, None), (6, item)]
     found = decontamination.contained_items(documents(spark, odd_rows), spark.createDataFrame(items, "item_id bigint, text string"), block_bytes=100)
-    own = lambda text: {tuple(w[i:i + 5]) for w in [words_of(lower(text))] for i in range(len(w) - 4)}
-    expected = Counter((i, k) for i, t, _ in odd_rows for k, q in items if own(q) and len(own(q) & own(t)) >= 0.8 * len(own(q)))
+    own = lambda text, n: {tuple(w[i:i + n]) for w in [words_of(lower(text))] for i in range(len(w) - n + 1)}
+    expected = Counter((i, k) for i, t, _ in odd_rows for k, q in items for n in [min(5, len(words_of(q)))]
+                       if n and len(own(q, n) & own(t, n)) >= 0.8 * len(own(q, n)))
     rows = found.collect()
     assert Counter((r.doc_id, h.item_id) for r in rows for h in r.hits) == expected and len(rows) == len(odd_rows)
-    assert {k for _, k in expected} == {1, 2, 6}
+    assert {k for _, k in expected} == {1, 2, 4, 6}
 
 
 def test_token_shards_hold_every_text(spark, odd_rows, tmp_path):
@@ -267,3 +268,52 @@ def test_empty_tables(spark, tmp_path):
                    personal_data.personal_data(docs, personal_data.train(docs)), sharding.shard_rows(docs, carry=docs.columns),
                    decontamination.contained_items(docs, items), materialisation.materialise(docs, ranks, str(tmp_path / "none"))):
         assert result.count() == 0
+
+
+def test_stages_keep_columns_of_any_name(spark, tmp_path):
+    text = lambda name: " ".join(f"{name}{i}" for i in range(40))
+    columns = ["doc_id", "text", "source", "shard", "slot", "row_digest", "document", "a.b", "Score"]
+    docs = spark.createDataFrame([(i, text(f"w{i}x"), "s", "shard", "slot", "digest", "doc", f"dot{i}", 0.5) for i in range(6)], columns)
+    spark.createDataFrame([(i, 1) for i in range(6)], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    spark.createDataFrame([(1, text("w5x"))], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, str(tmp_path))
+        assert docs.columns == columns, name
+    last = corpus_pipeline.shard(spark, docs, str(tmp_path))
+    assert last.columns == [*columns, "shard_", "slot_"]
+    rows = last.collect()
+    assert {r["a.b"] for r in rows} == {f"dot{i}" for i in range(5)}  # the sixth text is a benchmark item
+    assert {tuple(r[c] for c in columns[3:7]) for r in rows} == {("shard", "slot", "digest", "doc")}
+
+
+def test_short_benchmark_items_are_found(spark):
+    docs = spark.createDataFrame([(1, "a b C d e f"), (2, "b a c"), (3, ""), (4, None)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "B c"), (2, "c"), (3, " "), (4, None), (5, "a b c d e")], "item_id long, text string")
+    found = decontamination.contained_items(docs, items).collect()
+    assert {r.doc_id: sorted(h.item_id for h in r.hits) for r in found} == {1: [1, 2, 5], 2: [2], 3: [], 4: []}
+
+
+def test_toxicity_from_few_labels(spark):
+    """Made-up texts: an invented word marks the toxic ones."""
+    draw = random.Random(8)
+    words = [f"word{i}" for i in range(200)]
+    rows = [(i, " ".join([*draw.choices(words, k=30), *(["grumblefoo"] if i % 8 == 0 else [])])) for i in range(240)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 8 == 0)) for i, _ in rows[:120]], "doc_id long, toxic int")
+    scores = {r.doc_id: r.score for r in toxicity.toxicity_scores(docs, *toxicity.train(docs, labels)).collect()}
+    assert min(s for i, s in scores.items() if i % 8 == 0) > max(s for i, s in scores.items() if i % 8)
+
+
+def test_registered_verdicts_follow_their_rules(spark, odd_rows, tmp_path):
+    rows = [*odd_rows, (700, "中" * 400, "s"), (701, "The same good line of plain words.\n" * 12, "s"), (702, "Plain words of a usual text. " * 2, "s")]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found = jobs.rule_verdicts(spark, str(tmp_path)).collect()
+    assert not any(r.base_failed and r.kept for r in found)
+
+    def expected(doc_id, text):
+        words, lines = words_of(text), [line for line in (text or "").split("\n") if words_of(line)]
+        windows = Counter(tuple(words[i:i + 8]) for i in range(len(words) - 7))
+        repeated = {i + j for i in range(len(words) - 7) if windows[tuple(words[i:i + 8])] > 1 for j in range(8)}
+        return (doc_id, len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text or "")), len(lines) - len(set(lines)), len(repeated),
+                len(words) < 20 or 100 * len(repeated) > 30 * len(words))
+    assert Counter(tuple(r)[:7] for r in found) == Counter(expected(i, t) for i, t, _ in rows)
