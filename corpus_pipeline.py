@@ -1,7 +1,9 @@
 """From raw documents to sharded training texts, one stage after the other.
 
 Every stage takes the session, the documents that the stage before it kept, and the folder of the tables.
-``run`` writes each stage's result as a table and reads it back for the next.
+``run`` writes each stage's result as a table and reads it back for the next.  Documents keep all their columns, whatever
+these are called.  NULL and empty texts, repeated rows and missing or shared ids go through every stage; each says in its
+operator's module what becomes of them.  An empty table stays empty.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 
 from billwise.llm import decontamination, mixing, quality, sharding, simhash
 from billwise.llm.jobs import QUALITY_THRESHOLD, table
+from billwise.llm.text import carried, free_name
 from billwise.session import run_folder
 from billwise.sources.scratch import stored
 
@@ -28,11 +31,12 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_root: str) ->
 
     Rows are told apart by a digest of all their columns, so ids may be shared or missing.  Only digests are grouped.
     """
-    marked = docs.withColumn("row_digest", F.sha2(F.to_json(F.struct(*docs.columns)), 256))
-    groups = simhash.near_duplicates(marked, shingle_words=3, max_bits=2, carry=["row_digest"])
+    marked = docs.select(*carried(docs, docs.columns)).withColumn("row_digest", F.sha2(F.to_json("document"), 256))
+    groups = simhash.near_duplicates(marked.select("document.doc_id", "document.text", "row_digest"), shingle_words=3, max_bits=2,
+                                     carry=["row_digest"])
     firsts = (groups.groupBy("component").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "document.row_digest")).alias("first"))
               .select("first.row_digest"))
-    return marked.join(firsts, "row_digest", "left_semi").dropDuplicates(["row_digest"]).select(*docs.columns)
+    return marked.join(firsts, "row_digest", "left_semi").dropDuplicates(["row_digest"]).select("document.*")
 
 
 def drop_benchmarks(spark: SparkSession, docs: DataFrame, tables_root: str) -> DataFrame:
@@ -48,8 +52,9 @@ def mix(spark: SparkSession, docs: DataFrame, tables_root: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, tables_root: str) -> DataFrame:
-    """Add the shard and the slot in it to every document."""
-    return sharding.shard_rows(docs, carry=docs.columns).select("document.*", "shard", "slot")
+    """Add ``shard`` and ``slot`` to every document, with an underscore behind where a column has that name."""
+    placed = sharding.shard_rows(docs, carry=docs.columns)
+    return placed.select("document.*", *[F.col(name).alias(free_name(name, docs.columns)) for name in ("shard", "slot")])
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
