@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from billwise.plans import billing, checks, customers, dashboard, deliveries, layers, loads, reports, sampling
+from billwise.plans import billing, catalogue_files, checks, customers, dashboard, deliveries, layers, lifecycle, loads, reports, sampling
 from billwise.streaming import feeds, monitor
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -111,7 +111,9 @@ JOBS: dict[str, Job] = {
     "customer_identity_groups": customers.customer_identity_groups,
     "customer_retention": customers.customer_retention,
     "clean_layer_restore": layers.clean_layer_restore,
+    "clean_layer_lifecycle": lifecycle.clean_layer_lifecycle,
     "landing_csv_ingest": deliveries.landing_csv_ingest,
+    "catalogue_file_load": catalogue_files.catalogue_file_load,
     "arrival_counts_stream": monitor.arrival_counts_stream,
 }
 
@@ -209,5 +211,6 @@ REFERENCE_SQL: dict[str, str] = {
     "customer_identity_groups": customers.CUSTOMER_IDENTITY_GROUPS_SQL,
     "customer_retention": customers.CUSTOMER_RETENTION_SQL,
     "clean_layer_restore": layers.CLEAN_LAYER_RESTORE_SQL,
+    "clean_layer_lifecycle": lifecycle.CLEAN_LAYER_LIFECYCLE_SQL,
     "arrival_counts_stream": monitor.ARRIVAL_COUNTS_STREAM_SQL,
 }

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from billwise import schemas
 from billwise.functions.billing import format_clock_timestamp
+from billwise.operators import increments as inc
 from billwise.operators import layers as ops
 from billwise.operators import rating
 from billwise.operators.arrivals import earliest_arrival
@@ -177,8 +178,8 @@ def clean_layer_restore(spark: SparkSession, tables_root: str, as_of: dt.datetim
             rows = raw.where(F.col(ops.STAMP) == F.lit(stamp).cast("timestamp_ntz")).drop(ops.STAMP).distinct()
             if name == "subscriber":
                 rows = rows.withColumn("age", F.col("age").cast("string"))
-            files.overwrite_sink(rows, f"{clean_root}/{name}")
-            restored = spark.read.schema(rows.schema).parquet(f"{clean_root}/{name}").count()
+            files.replace_partitioned(rows.withColumn(inc.BATCH, F.lit(inc.RESTORED)), f"{clean_root}/{name}", [inc.BATCH])
+            restored = inc.clean_table(spark, clean_root, name).count()
         report.append((name, stamp, restored))
     return spark.createDataFrame(report, "table_name string, date_of_upload timestamp_ntz, restored_rows bigint")
 
@@ -296,7 +297,11 @@ def ensure_tables(spark: SparkSession, clean_root: str) -> list[str]:
     """
     created = []
     for name, schema in schemas.CLEAN.items():
-        if _read_if_exists(spark, f"{clean_root}/{name}") is None:
+        try:
+            spark.read.schema(schema).parquet(f"{clean_root}/{name}")
+        except Exception as exc:
+            if "PATH_NOT_FOUND" not in str(exc):
+                raise
             spark.createDataFrame([], schema).write.mode("errorifexists").parquet(f"{clean_root}/{name}")
             created.append(name)
     return created
@@ -323,7 +328,7 @@ def bootstrap_clean_layer(spark: SparkSession, inputs: dict[str, DataFrame], cle
     report = []
     for name in schemas.CLEAN_TABLES:
         target = f"{clean_root}/{name}"
-        existing = spark.read.parquet(target)
+        existing = inc.clean_table(spark, clean_root, name)
         # A table created just now is empty; only tables that were already there need the test.
         if name not in created and not existing.isEmpty():
             stored[name] = existing
@@ -342,27 +347,18 @@ def bootstrap_clean_layer(spark: SparkSession, inputs: dict[str, DataFrame], cle
                 priced = rating.price_charges(accepted, stored["product_instance"], stored["product"])
                 accepted = rating.charge_counter(priced).drop("product_id")
             # Rejects first: a table that holds rows is skipped by the next run, which would then miss them.
-            files.overwrite_sink(rejected, f"{quarantine_root}/{name}")
-            files.overwrite_sink(accepted, target)
+            files.replace_partitioned(rejected.withColumn(inc.BATCH, F.lit(inc.BOOTSTRAP)), f"{quarantine_root}/{name}", [inc.BATCH])
+            files.replace_partitioned(accepted.withColumn(inc.BATCH, F.lit(inc.BOOTSTRAP)), target, [inc.BATCH])
             # Rating and numbering keep one row per accepted row, so the cached verdicts give both counts.
             tally = {r["ok"]: r["n"] for r in judged.groupBy((F.col("reason") == "").alias("ok"))
                      .agg(F.count(F.lit(1)).alias("n")).collect()}
         finally:
             judged.unpersist()
-        stored[name] = spark.read.parquet(target)
+        stored[name] = inc.clean_table(spark, clean_root, name)
         report.append((name, tally.get(True, 0), tally.get(False, 0), False))
     return spark.createDataFrame(report, "table_name string, loaded_rows bigint, rejected_rows bigint, skipped boolean")
 
 
-def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
-
-
 def clean_layer_bootstrap(spark: SparkSession, tables_root: str, layer_root: str | None = None) -> DataFrame:
     """Bootstrap an empty clean layer from the six delivered tables."""
     t = Tables(spark, tables_root)
@@ -378,25 +374,18 @@ def _ok(table: str, key: str, required: list[str], parents: list[tuple[str, str,
     return f"{table}_ok AS (SELECT * FROM {table}_rows WHERE " + " AND ".join(conds) + ")"
 
 
-CLEAN_LAYER_BOOTSTRAP_SQL = with_ctes(
-    "product_rows AS (SELECT DISTINCT * FROM product)",
-    "subscriber_rows AS (SELECT DISTINCT * FROM subscriber)",
-    "product_instance_rows AS (SELECT DISTINCT * FROM product_instance)",
-    "costed_event_rows AS (SELECT DISTINCT * EXCLUDE (received_at) FROM costed_event)",
-    "charge_rows AS (SELECT DISTINCT * EXCLUDE (received_at) FROM charge)",
-    "payment_rows AS (SELECT DISTINCT * EXCLUDE (received_at) FROM payment)",
-    _ok("product", "product_id", ["product_id", "product_name"], []),
-    _ok("subscriber", "customer_id", ["customer_id", "first_name", "last_name", "gender"], []),
-    _ok("product_instance", "product_instance_id_pk",
-        ["product_instance_id_pk", "customer_id_fk", "product_id_fk"],
-        [("customer_id_fk", "subscriber", "customer_id"), ("product_id_fk", "product", "product_id")]),
-    _ok("costed_event", "event_id_pk", ["event_id_pk", "product_instance_id_fk"],
-        [("product_instance_id_fk", "product_instance", "product_instance_id_pk")]),
-    _ok("charge", "charge_id_pk", ["charge_id_pk", "product_instance_id_fk"],
-        [("product_instance_id_fk", "product_instance", "product_instance_id_pk")]),
-    _ok("payment", "payment_id_pk", ["payment_id_pk", "customer_id_fk"],
-        [("customer_id_fk", "subscriber", "customer_id")]),
-) + "\nUNION ALL ".join(
+def accepted_rows_sql(arrived: str = "true") -> list[str]:
+    """For every table ``<name>_rows``, the distinct rows delivered (of facts those that ``arrived``), and ``<name>_ok``, the accepted ones."""
+    subscription = [("product_instance_id_fk", "product_instance", "product_instance_id_pk")]
+    customer = [("customer_id_fk", "subscriber", "customer_id")]
+    parents = {"product_instance": [*customer, ("product_id_fk", "product", "product_id")],
+               "costed_event": subscription, "charge": subscription, "payment": customer}
+    return ([f"{n}_rows AS (SELECT DISTINCT * EXCLUDE (received_at) FROM {n} WHERE {arrived})" if n in schemas.FACT_TABLES
+             else f"{n}_rows AS (SELECT DISTINCT * FROM {n})" for n in schemas.CLEAN_TABLES]
+            + [_ok(n, schemas.KEYS[n], schemas.REQUIRED[n], parents.get(n, [])) for n in schemas.CLEAN_TABLES])
+
+
+CLEAN_LAYER_BOOTSTRAP_SQL = with_ctes(*accepted_rows_sql()) + "\nUNION ALL ".join(
     f"SELECT '{n}' AS table_name, (SELECT count(*) FROM {n}_ok) AS loaded_rows, "
     f"(SELECT count(*) FROM {n}_rows) - (SELECT count(*) FROM {n}_ok) AS rejected_rows, false AS skipped"
     for n in schemas.CLEAN_TABLES)

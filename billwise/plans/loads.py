@@ -91,55 +91,54 @@ def _batches(arrivals: DataFrame, edges: tuple[dt.datetime, ...]) -> list[DataFr
     return out
 
 
-def _stored_schema(schema: T.StructType, extra: list[T.StructField]) -> T.StructType:
-    fields = [f for f in schema.fields if f.name != schemas.ARRIVAL] + extra
-    return T.StructType(fields + [T.StructField(inc.BATCH, T.IntegerType())])
+def _quarantine(orphans: DataFrame, key: str, reason: str, path: str, batch_id: int | str) -> None:
+    """Keep rows without a parent with the reason; a row that an earlier load kept is not kept twice."""
+    kept = inc.read_stored(orphans.sparkSession, path, T.StructType([T.StructField(key, T.LongType())]))
+    inc.write_batch(inc.unseen(orphans, key, kept, batch_id).withColumn("reason", F.lit(reason)), path, batch_id)
 
 
 # Each loader keeps the batch's new rows (earliest arrival per id, stored ids
 # removed) while it writes them to the quarantine and the clean table, so the
 # batch is deduplicated once.  Writing the clean table drops what was cached from
 # it, so that write comes last.
-def load_usage_batch(spark: SparkSession, batch: DataFrame, batch_id: int, product_instance: DataFrame,
+def load_usage_batch(spark: SparkSession, batch: DataFrame, batch_id: int | str, product_instance: DataFrame,
                      product: DataFrame, clean: str, quarantine: str) -> None:
     """Rate one increment of usage and append its new ids to the clean table."""
-    stored = inc.read_stored(spark, clean, _stored_schema(
-        schemas.COSTED_EVENT, [T.StructField("cost", schemas.MONEY)]))
+    stored = inc.read_stored(spark, clean, schemas.CLEAN["costed_event"])
     fresh = inc.new_arrivals(batch, "event_id_pk", stored, batch_id).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         known, orphans = inc.split_orphans(fresh, "product_instance_id_fk", product_instance,
                                            "product_instance_id_pk")
         rated = rating.rate_usage(known, product_instance, product).drop("product_id")
-        inc.write_batch(orphans.withColumn("reason", F.lit("unknown subscription")), quarantine, batch_id)
+        _quarantine(orphans, "event_id_pk", "unknown subscription", quarantine, batch_id)
         inc.write_batch(rated, clean, batch_id)
     finally:
         fresh.unpersist()
 
 
-def load_charge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, product_instance: DataFrame,
+def load_charge_batch(spark: SparkSession, batch: DataFrame, batch_id: int | str, product_instance: DataFrame,
                       product: DataFrame, clean: str, quarantine: str) -> None:
     """Price one increment of charges and append its new ids to the clean table."""
-    stored = inc.read_stored(spark, clean, _stored_schema(schemas.CHARGE, [
-        T.StructField("cost", schemas.MONEY), T.StructField("event_type", T.BooleanType())]))
+    stored = inc.read_stored(spark, clean, schemas.CLEAN["charge"])
     fresh = inc.new_arrivals(batch, "charge_id_pk", stored, batch_id).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         known, orphans = inc.split_orphans(fresh, "product_instance_id_fk", product_instance,
                                            "product_instance_id_pk")
         priced = rating.price_charges(known, product_instance, product).drop("product_id")
-        inc.write_batch(orphans.withColumn("reason", F.lit("unknown subscription")), quarantine, batch_id)
+        _quarantine(orphans, "charge_id_pk", "unknown subscription", quarantine, batch_id)
         inc.write_batch(priced, clean, batch_id)
     finally:
         fresh.unpersist()
 
 
-def load_payment_batch(spark: SparkSession, batch: DataFrame, batch_id: int, subscriber: DataFrame,
+def load_payment_batch(spark: SparkSession, batch: DataFrame, batch_id: int | str, subscriber: DataFrame,
                        clean: str, quarantine: str) -> None:
     """Append one increment of payments, values unchanged, new ids only."""
-    stored = inc.read_stored(spark, clean, _stored_schema(schemas.PAYMENT, []))
+    stored = inc.read_stored(spark, clean, schemas.CLEAN["payment"])
     fresh = inc.new_arrivals(batch, "payment_id_pk", stored, batch_id).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         known, orphans = inc.split_orphans(fresh, "customer_id_fk", subscriber, "customer_id")
-        inc.write_batch(orphans.withColumn("reason", F.lit("unknown customer")), quarantine, batch_id)
+        _quarantine(orphans, "payment_id_pk", "unknown customer", quarantine, batch_id)
         inc.write_batch(known, clean, batch_id)
     finally:
         fresh.unpersist()
@@ -177,8 +176,8 @@ def usage_increment_load(spark: SparkSession, tables_root: str,
     t = Tables(spark, tables_root)
     root = layer_root or run_folder(spark, "usage_increment_load")
     pi, product = t.product_instance, t.product
-    for i, batch in enumerate(_batches(t.costed_event, edges)):
-        load_usage_batch(spark, batch, i, pi, product, f"{root}/clean/costed_event",
+    for batch in _batches(t.costed_event, edges):
+        load_usage_batch(spark, batch, inc.new_label("load"), pi, product, f"{root}/clean/costed_event",
                          f"{root}/quarantine/costed_event")
     return stored_usage(spark, f"{root}/clean/costed_event")
 
@@ -195,8 +194,8 @@ def charge_increment_load(spark: SparkSession, tables_root: str,
     t = Tables(spark, tables_root)
     root = layer_root or run_folder(spark, "charge_increment_load")
     pi, product = t.product_instance, t.product
-    for i, batch in enumerate(_batches(t.charge, edges)):
-        load_charge_batch(spark, batch, i, pi, product, f"{root}/clean/charge", f"{root}/quarantine/charge")
+    for batch in _batches(t.charge, edges):
+        load_charge_batch(spark, batch, inc.new_label("load"), pi, product, f"{root}/clean/charge", f"{root}/quarantine/charge")
     return stored_charges(spark, f"{root}/clean/charge")
 
 
@@ -217,8 +216,8 @@ def payment_increment_load(spark: SparkSession, tables_root: str,
     t = Tables(spark, tables_root)
     root = layer_root or run_folder(spark, "payment_increment_load")
     subscriber = t.subscriber
-    for i, batch in enumerate(_batches(t.payment, edges)):
-        load_payment_batch(spark, batch, i, subscriber, f"{root}/clean/payment", f"{root}/quarantine/payment")
+    for batch in _batches(t.payment, edges):
+        load_payment_batch(spark, batch, inc.new_label("load"), subscriber, f"{root}/clean/payment", f"{root}/quarantine/payment")
     return stored_payments(spark, f"{root}/clean/payment")
 
 

@@ -1,30 +1,22 @@
 """Arrival monitoring of the three hourly fact feeds, kept current as batches land.
 
-One row per feed and arrival hour: ``rows_arrived`` counts every arriving row
-(repeats included) and ``new_ids`` counts ids whose earliest arrival falls in
-that hour.
-
-The feeds are streamed together and each micro-batch is aggregated by feed
-and hour before anything is written, so only one small row per (feed, hour)
-and one row per new id leave the batch.  A built-in streaming
-``dropDuplicates`` cannot be used for ``new_ids``: within one micro-batch it
-keeps an arbitrary row per id, not the earliest.  Instead each batch takes
-the minimum arrival per id and drops ids recorded by earlier batches; the
-ids it records are its own ``load_batch`` partition, so a replayed batch
-rewrites the same rows.
-
-Each batch's counts are kept partitioned by arrival month and batch, and
-the monitoring table is partitioned by arrival month.  A batch recomputes
-the totals of only the months it touched, from those months' folders, so
-its cost is bounded by a month of batches rather than the age of the
-stream, and a replay recomputes the same totals from the same counts.
+One row per feed and arrival hour: ``rows_arrived`` counts every arriving row (repeats included) and ``new_ids`` counts ids
+whose earliest arrival falls in that hour.
+
+``rows_arrived`` is a streaming aggregation.  Its state, one count an hour, lives in the checkpoint, and each micro-batch puts
+out the counts that it changed.  ``new_ids`` needs every id ever seen, which is too much for a state store: a second stream
+keeps them in a table, one ``load_batch`` partition a micro-batch, and looks up only the range of ids that a batch has.
+Both streams write whole partitions, so a replayed micro-batch changes nothing.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from billwise import schemas
 from billwise.operators import increments as inc
@@ -34,13 +26,10 @@ from billwise.streaming.feeds import run_stream, table_stream
 # Each fact feed with its id column.
 FEEDS = (("costed_event", "event_id_pk"), ("charge", "charge_id_pk"), ("payment", "payment_id_pk"))
 
-_SEEN = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("id", T.LongType()),
-                      T.StructField(inc.BATCH, T.IntegerType())])
-_COUNTS = T.StructType([T.StructField("table_name", T.StringType()),
-                        T.StructField("arrival_hour", T.TimestampNTZType()),
-                        T.StructField("rows_arrived", T.LongType()), T.StructField("new_ids", T.LongType())])
-_DELTAS = T.StructType(_COUNTS.fields + [T.StructField("arrival_month", T.DateType()),
-                                         T.StructField(inc.BATCH, T.IntegerType())])
+_HOUR = [T.StructField("table_name", T.StringType()), T.StructField("arrival_hour", T.TimestampNTZType())]
+_ROWS = T.StructType([*_HOUR, T.StructField("rows_arrived", T.LongType())])
+_NEW = T.StructType([*_HOUR, T.StructField("new_ids", T.LongType())])
+_SEEN = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("id", T.LongType())])
 
 
 def feed_arrivals(feed: DataFrame, table_name: str, key: str) -> DataFrame:
@@ -54,83 +43,51 @@ def _hour(stamp: str) -> F.Column:
     return F.to_date(stamp).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(stamp))
 
 
-def hourly_counts(batch: DataFrame, seen_before: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(per feed and hour counts of one batch, the batch's newly seen ids)."""
-    rows = (batch.groupBy("table_name", _hour("received_at").alias("arrival_hour"))
-            .agg(F.count(F.lit(1)).alias("rows_arrived")))
-    firsts = (batch.where(F.col("id").isNotNull())
-              .groupBy("table_name", "id").agg(F.min("received_at").alias("first_at")))
-    # Probe the ids ever seen with the batch's own, so that only the small side moves.
-    known = seen_before.join(batch.select("table_name", "id"), ["table_name", "id"], "left_semi")
-    firsts = firsts.join(known, ["table_name", "id"], "left_anti")
-    new = (firsts.groupBy("table_name", _hour("first_at").alias("arrival_hour"))
-           .agg(F.count(F.lit(1)).alias("new_ids")))
-    counts = (rows.join(new, ["table_name", "arrival_hour"], "full")
-              .select("table_name", "arrival_hour",
-                      F.coalesce("rows_arrived", F.lit(0)).cast("bigint").alias("rows_arrived"),
-                      F.coalesce("new_ids", F.lit(0)).cast("bigint").alias("new_ids")))
-    return counts, firsts.select("table_name", "id")
-
-
-_MONTH = "arrival_month"
-_NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
+def rows_by_hour(arrivals: DataFrame) -> DataFrame:
+    """Rows per feed and arrival hour, of a table or of everything that a stream has brought so far."""
+    return arrivals.groupBy("table_name", _hour("received_at").alias("arrival_hour")).agg(F.count(F.lit(1)).alias("rows_arrived"))
 
 
-def _month_folders(root: str, months: list) -> list[str]:
-    return [f"{root}/{_MONTH}={m.isoformat() if m is not None else _NO_MONTH}" for m in months]
-
-
-def monitor_batch(spark: SparkSession, batch: DataFrame, batch_id: int, layer_root: str) -> None:
-    """Count one batch, record its new ids, and refresh the monitoring table's touched months."""
+def record_new_ids(spark: SparkSession, batch: DataFrame, batch_id: str, layer_root: str) -> None:
+    """Count the ids that no other batch has brought by the hour of their earliest arrival, and remember them."""
     seen_path = f"{layer_root}/seen_ids"
-    counts_path, totals_path = f"{layer_root}/arrival_batches", f"{layer_root}/arrival_counts"
-    other = F.col(inc.BATCH) != batch_id
-    seen_before = inc.read_stored(spark, seen_path, _SEEN).where(other).select("table_name", "id")
-    counts, new_ids = hourly_counts(batch, seen_before)
-    counts = counts.withColumn(_MONTH, F.trunc("arrival_hour", "month")).persist()
+    firsts = batch.where("id IS NOT NULL").groupBy("table_name", "id").agg(F.min("received_at").alias("first_at"))
+    seen = inc.in_key_range(inc.read_stored(spark, seen_path, _SEEN).where(~inc.of_batch(batch_id)), "id", batch)
+    # Probe the ids ever seen with the batch's own, so that only the small side moves.
+    known = seen.select("table_name", "id").join(batch.select("table_name", "id"), ["table_name", "id"], "left_semi")
+    firsts = firsts.join(known, ["table_name", "id"], "left_anti").persist()
     try:
-        (counts.withColumn(inc.BATCH, F.lit(batch_id)).repartition(_MONTH).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(_MONTH, inc.BATCH).parquet(counts_path))
-        # One value per calendar month the batch touched: bounded by the calendar, not by rows.
-        months = [r[0] for r in counts.select(_MONTH).distinct().collect()]
-        inc.write_batch(new_ids, seen_path, batch_id)
+        inc.write_batch(firsts.groupBy("table_name", _hour("first_at").alias("arrival_hour")).agg(F.count(F.lit(1)).alias("new_ids")),
+                        f"{layer_root}/new_ids", batch_id)
+        inc.write_batch(firsts.select("table_name", "id"), seen_path, batch_id)
     finally:
-        counts.unpersist()
-    if not months:
-        return
-    touched = (spark.read.schema(_DELTAS).option("basePath", counts_path)
-               .parquet(*_month_folders(counts_path, months)))
-    totals = (touched.groupBy("table_name", "arrival_hour", _MONTH)
-              .agg(F.sum("rows_arrived").cast("bigint").alias("rows_arrived"),
-                   F.sum("new_ids").cast("bigint").alias("new_ids")))
-    (totals.repartition(_MONTH).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(_MONTH).parquet(totals_path))
+        firsts.unpersist()
 
 
 def stream_arrival_counts(spark: SparkSession, feeds: dict[str, DataFrame], layer_root: str,
-                          processing_time: str | None = None):
-    """Monitor the given feed streams (table name -> stream) into ``<layer_root>/arrival_counts``."""
+                          processing_time: str | None = None) -> list[StreamingQuery]:
+    """Monitor the given feed streams (table name -> stream) under ``layer_root``; ``arrival_counts`` reads the result."""
     keys = dict(FEEDS)
-    arrivals = None
-    for name, stream in feeds.items():
-        part = feed_arrivals(stream, name, keys[name])
-        arrivals = part if arrivals is None else arrivals.unionByName(part)
+    arrivals = reduce(DataFrame.unionByName, [feed_arrivals(stream, name, keys[name]) for name, stream in feeds.items()])
 
-    def load(batch: DataFrame, batch_id: int) -> None:
-        monitor_batch(spark, batch, batch_id, layer_root)
+    def keep_rows(changed: DataFrame, batch_id: int) -> None:
+        inc.write_batch(changed, f"{layer_root}/arrived_rows", f"stream-{batch_id}")
 
-    return run_stream(arrivals, load, f"{layer_root}/checkpoints/arrivals", "arrival_counts", processing_time)
+    def keep_ids(batch: DataFrame, batch_id: int) -> None:
+        record_new_ids(spark, batch, f"stream-{batch_id}", layer_root)
+    return [run_stream(rows_by_hour(arrivals), keep_rows, f"{layer_root}/checkpoints/arrived_rows", "arrived_rows", processing_time, "update"),
+            run_stream(arrivals, keep_ids, f"{layer_root}/checkpoints/new_ids", "new_ids", processing_time)]
 
 
 def arrival_counts(spark: SparkSession, layer_root: str) -> DataFrame:
-    """The monitoring table: rows and new ids per feed and arrival hour."""
-    stored = T.StructType(_COUNTS.fields + [T.StructField("arrival_month", T.DateType())])
-    try:
-        return spark.read.schema(stored).parquet(f"{layer_root}/arrival_counts").drop("arrival_month")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc):
-            return spark.createDataFrame([], _COUNTS)
-        raise
+    """The monitoring table: rows and new ids per feed and arrival hour.
+
+    The row counts that a micro-batch puts out are totals so far, so the largest is the newest.
+    """
+    hour = ["table_name", "arrival_hour"]
+    rows = inc.read_stored(spark, f"{layer_root}/arrived_rows", _ROWS).groupBy(*hour).agg(F.max("rows_arrived").alias("rows_arrived"))
+    new = inc.read_stored(spark, f"{layer_root}/new_ids", _NEW).groupBy(*hour).agg(F.sum("new_ids").alias("new_ids"))
+    return rows.join(new, hour, "left").select(*hour, "rows_arrived", F.coalesce("new_ids", F.lit(0)).cast("bigint").alias("new_ids"))
 
 
 def arrival_counts_stream(spark: SparkSession, tables_root: str, layer_root: str | None = None) -> DataFrame:
