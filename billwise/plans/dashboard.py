@@ -32,6 +32,7 @@ from billwise.operators.layers import latest_snapshot
 from billwise.plans.common_sql import FIRST_CHARGES, FIRST_EVENTS, with_ctes
 from billwise.session import mart_folder
 from billwise.sources.files import overwrite_sink
+from billwise.sources.scratch import setting
 from billwise.sources.tables import Tables
 
 CUSTOMER_COLUMNS = ["customer_id", "first_name", "last_name", "termination_date",
@@ -73,11 +74,17 @@ def _dashboard_inputs(t: Tables, customer: DataFrame) -> DataFrame:
                      earliest_arrival(t.charge, "charge_id_pk"))
 
 
+def write_mart(rows: DataFrame, target: str) -> None:
+    """Replace a mart.  Spark splits a hot subscription here even if the session does not ask for it."""
+    with setting(rows.sparkSession, "spark.sql.adaptive.forceOptimizeSkewedJoin", "true"):
+        overwrite_sink(rows, target)
+
+
 def dashboard_mart(spark: SparkSession, tables_root: str, target: str | None = None) -> DataFrame:
     """Rebuild the dashboard mart whole and return it as written."""
     t = Tables(spark, tables_root)
     target = target or mart_folder(spark, "dashboard")
-    overwrite_sink(_dashboard_inputs(t, t.subscriber), target)
+    write_mart(_dashboard_inputs(t, t.subscriber), target)
     return spark.read.parquet(target)
 
 
@@ -85,7 +92,7 @@ def dashboard_compact(spark: SparkSession, tables_root: str, target: str | None
     """The dashboard rows without ``age`` and ``geo``, written as their own mart."""
     t = Tables(spark, tables_root)
     target = target or mart_folder(spark, "dashboard_compact")
-    overwrite_sink(_dashboard_inputs(t, t.subscriber).select(*COMPACT_COLUMNS), target)
+    write_mart(_dashboard_inputs(t, t.subscriber).select(*COMPACT_COLUMNS), target)
     return spark.read.parquet(target)
 
 
@@ -100,7 +107,7 @@ def dashboard_from_raw(spark: SparkSession, tables_root: str, target: str | None
     """The dashboard built from the raw layer: customers from the newest subscriber snapshot."""
     t = Tables(spark, tables_root)
     target = target or mart_folder(spark, "dashboard_from_raw")
-    overwrite_sink(_dashboard_inputs(t, latest_snapshot_customers(t.subscriber_snapshot)), target)
+    write_mart(_dashboard_inputs(t, latest_snapshot_customers(t.subscriber_snapshot)), target)
     return spark.read.parquet(target)
 
 
@@ -129,7 +136,7 @@ def _from_snapshots(spark: SparkSession, snapshots: dict[str, DataFrame], target
     newest = {name: latest_snapshot(rows).drop("date_of_upload").distinct() for name, rows in snapshots.items()}
     customers = newest["subscriber"].withColumn("age", F.col("age").cast("string"))
     target = target or mart_folder(spark, "dashboard_from_raw_layer")
-    overwrite_sink(dashboard(customers, newest["product_instance"], newest["product"],
+    write_mart(dashboard(customers, newest["product_instance"], newest["product"],
                              newest["costed_event"], newest["charge"]), target)
     return spark.read.parquet(target)
 

@@ -46,15 +46,15 @@ def _month(c: str) -> F.Column:
     return F.trunc(F.col(c), "month")
 
 
-def _measured_usage(usage: DataFrame, *by: F.Column) -> DataFrame:
-    """Events, minutes, messages and megabytes per subscription (``sub``) and ``by``.
+def _measured_usage(usage: DataFrame, *by: F.Column, also: tuple[F.Column, ...] = ()) -> DataFrame:
+    """Events, minutes, messages and megabytes per subscription (``sub``) and ``by``, and what ``also`` sums up.
 
     They are summed before they meet the rates.  This is exact in decimal, and a subscription with very much usage is
     combined before it is shuffled.
     """
     measures = {"call": billed_minutes(F.col("duration")), "sms": F.col("number_of_sms"), "data": F.col("number_of_data")}
     return usage.groupBy(F.col("product_instance_id_fk").alias("sub"), *by).agg(
-        F.count(F.lit(1)).alias("events"),
+        F.count(F.lit(1)).alias("events"), *also,
         *[F.sum(F.when(F.col("event_type") == kind, value)).cast("decimal(15,0)").alias(kind) for kind, value in measures.items()])
 
 
@@ -273,10 +273,10 @@ FROM running GROUP BY sub HAVING max(n) >= 2"""
 def revenue_by_product_month(spark: SparkSession, tables_root: str) -> DataFrame:
     """Revenue per product and calendar month, split into usage and charge revenue."""
     t = Tables(spark, tables_root)
-    usage = (rating.rate_usage(first_events(t), t.product_instance, t.product)
-             .where(F.col("product_id").isNotNull() & F.col("date_costed_event").isNotNull())
-             .groupBy("product_id", _month("date_costed_event").alias("month"))
-             .agg(F.count(F.lit(1)).alias("events"), _money_sum("cost").alias("usage_revenue")))
+    summed = _measured_usage(first_events(t).where("date_costed_event IS NOT NULL"), _month("date_costed_event").alias("month"))
+    subs = rating.subscription_products(t.product_instance, t.product, list(RATE_COLUMNS.values())).where("product_id IS NOT NULL")
+    usage = (summed.join(subs, summed["sub"] == subs["product_instance_id_pk"]).withColumn("cost", _cost(RATE_COLUMNS))
+             .groupBy("product_id", "month").agg(F.sum("events").alias("events"), _money_sum("cost").alias("usage_revenue")))
     charges = (rating.price_charges(first_charges(t), t.product_instance, t.product)
                .where(F.col("product_id").isNotNull() & F.col("date_charge").isNotNull())
                .groupBy("product_id", _month("date_charge").alias("month"))
@@ -303,14 +303,15 @@ FROM items GROUP BY product_id, month"""
 def daily_usage_summary(spark: SparkSession, tables_root: str) -> DataFrame:
     """Daily usage volumes and rated cost per usage type."""
     t = Tables(spark, tables_root)
-    rated = (rating.rate_usage(first_events(t), t.product_instance, t.product)
-             .where(F.col("event_type").isin("call", "sms", "data") & F.col("date_costed_event").isNotNull()))
-    return (rated.groupBy(F.to_date("date_costed_event").alias("day"), "event_type")
-            .agg(F.count(F.lit(1)).alias("events"),
-                 F.count_if(F.col("roaming") == 1).alias("roaming_events"),
-                 F.coalesce(F.sum("duration"), F.lit(0)).cast("bigint").alias("total_seconds"),
-                 F.coalesce(F.sum("number_of_sms"), F.lit(0)).cast("bigint").alias("total_sms"),
-                 F.coalesce(F.sum("number_of_data"), F.lit(0)).cast("bigint").alias("total_mb"),
+    usage = first_events(t).where(F.col("event_type").isin("call", "sms", "data") & F.col("date_costed_event").isNotNull())
+    totals = {"total_seconds": "duration", "total_sms": "number_of_sms", "total_mb": "number_of_data"}
+    summed = _measured_usage(usage, F.to_date("date_costed_event").alias("day"), F.col("event_type"), also=(
+        F.count_if(F.col("roaming") == 1).alias("roaming_events"), *[F.sum(column).alias(name) for name, column in totals.items()]))
+    subs = rating.subscription_products(t.product_instance, t.product, list(RATE_COLUMNS.values()))
+    rated = summed.join(subs, summed["sub"] == subs["product_instance_id_pk"], "left").withColumn("cost", _cost(RATE_COLUMNS))
+    return (rated.groupBy("day", "event_type")
+            .agg(F.sum("events").alias("events"), F.sum("roaming_events").alias("roaming_events"),
+                 *[F.coalesce(F.sum(name), F.lit(0)).cast("bigint").alias(name) for name in totals],
                  _money_sum("cost").alias("total_cost")))
 
 

@@ -2,23 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Spark keeps a finished query's shuffle files until its driver collects garbage, unless this is set.
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Run what is inside with one session setting changed, and put the old one back."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name) if before is None else spark.conf.set(name, before)
+
+
 def stored(df: DataFrame, path: str, compression: str | None = None) -> DataFrame:
     """Write ``df`` to ``path``, a new folder on shared storage, and read it back.
 
     This cuts the lineage, so a lost executor repeats none of the work before it, and frees the
     shuffle files that the write needed.
     """
-    conf = df.sparkSession.conf
-    before = conf.get(_FREE_SHUFFLE_FILES, "false")
-    conf.set(_FREE_SHUFFLE_FILES, "true")
-    try:
+    with setting(df.sparkSession, _FREE_SHUFFLE_FILES, "true"):
         df.write.parquet(path, compression=compression)
-    finally:
-        conf.set(_FREE_SHUFFLE_FILES, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from billwise.catalog import JOBS
 from billwise.operators import increments as inc
+from billwise.plans import dashboard
 from billwise.sources.tables import Tables
 
 
@@ -66,3 +67,16 @@ def test_no_nested_loops_or_python(spark, data_dir, name):
     plan = _plan(JOBS[name](spark, f"{data_dir}/sf0.001"))
     for bad in ("BroadcastNestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython"):
         assert bad not in plan, (name, bad)
+
+
+def test_hot_subscriptions_are_split_in_any_session(spark, data_dir, tmp_path, monkeypatch):
+    name, seen = "spark.sql.adaptive.forceOptimizeSkewedJoin", []
+    write = dashboard.overwrite_sink
+    monkeypatch.setattr(dashboard, "overwrite_sink", lambda rows, target: (seen.append(spark.conf.get(name)), write(rows, target)))
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    try:
+        dashboard.dashboard_mart(spark, f"{data_dir}/sf0.001", str(tmp_path / "mart"))
+        assert seen == ["true"] and spark.conf.get(name) == "false"
+    finally:
+        spark.conf.set(name, before)
