@@ -111,6 +111,7 @@ JOBS: dict[str, Job] = {
     "customer_identity_groups": customers.customer_identity_groups,
     "customer_retention": customers.customer_retention,
     "clean_layer_restore": layers.clean_layer_restore,
+    "raw_fact_history": layers.raw_fact_history,
     "clean_layer_lifecycle": lifecycle.clean_layer_lifecycle,
     "landing_csv_ingest": deliveries.landing_csv_ingest,
     "catalogue_file_load": catalogue_files.catalogue_file_load,
@@ -211,6 +212,7 @@ REFERENCE_SQL: dict[str, str] = {
     "customer_identity_groups": customers.CUSTOMER_IDENTITY_GROUPS_SQL,
     "customer_retention": customers.CUSTOMER_RETENTION_SQL,
     "clean_layer_restore": layers.CLEAN_LAYER_RESTORE_SQL,
+    "raw_fact_history": layers.RAW_FACT_HISTORY_SQL,
     "clean_layer_lifecycle": lifecycle.CLEAN_LAYER_LIFECYCLE_SQL,
     "arrival_counts_stream": monitor.ARRIVAL_COUNTS_STREAM_SQL,
 }

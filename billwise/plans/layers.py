@@ -190,6 +190,42 @@ FROM (SELECT DISTINCT * FROM {n}_snapshot WHERE date_of_upload =
       (SELECT max(date_of_upload) FROM {n}_snapshot WHERE date_of_upload <= TIMESTAMP '2021-12-15'))""" for n in schemas.CLEAN_TABLES)
 
 
+# The parent and the time of each fact.
+FACT_COLUMNS = {"costed_event": ("product_instance_id_fk", "date_costed_event"), "charge": ("product_instance_id_fk", "date_charge"),
+                "payment": ("customer_id_fk", "date_payment")}
+
+
+def recovered_facts(raw: DataFrame, key: str) -> DataFrame:
+    """Every id of overlapping uploads once, as its newest upload has it, with ``last_upload`` and the number of ``uploads``."""
+    values = [c for c in raw.columns if c not in (key, ops.STAMP)]
+    newest = raw.groupBy(key).agg(F.max(F.struct(ops.STAMP, *values)).alias("_row"), F.size(F.collect_set(ops.STAMP)).cast("bigint").alias("uploads"))
+    return newest.select(key, *[F.col(f"_row.{c}") for c in values], F.col(f"_row.{ops.STAMP}").alias("last_upload"), "uploads")
+
+
+def raw_fact_history(spark: SparkSession, tables_root: str, target: str | None = None) -> DataFrame:
+    """Write the whole history of usage, charges and payments from raw copies that each hold the latest weeks.
+
+    The recovered tables go to ``<target>/<name>`` with all their columns.  Returns one row per fact.
+    """
+    t = Tables(spark, tables_root)
+    target = target or f"{run_folder(spark, 'raw_fact_history')}/recovered"
+    facts = []
+    for name, (parent, time) in FACT_COLUMNS.items():
+        key = schemas.KEYS[name]
+        rows = recovered_facts(t.get(f"{name}_snapshot"), key)
+        files.overwrite_sink(rows, f"{target}/{name}")
+        facts.append(spark.read.schema(rows.schema).parquet(f"{target}/{name}").select(
+            F.lit(name).alias("table_name"), F.col(key).alias("row_key"), F.col(parent).alias("parent_key"), F.col(time).alias("happened_at"),
+            "last_upload", "uploads"))
+    return ops.union_all(facts)
+
+
+RAW_FACT_HISTORY_SQL = "\nUNION ALL ".join(f"""
+SELECT '{name}' AS table_name, {schemas.KEYS[name]} AS row_key, {parent} AS parent_key, {time} AS happened_at, date_of_upload AS last_upload, uploads
+FROM (SELECT DISTINCT * FROM {name}_snapshot) JOIN (SELECT {schemas.KEYS[name]}, max(date_of_upload) AS date_of_upload, count(DISTINCT date_of_upload) AS uploads
+  FROM {name}_snapshot GROUP BY 1) USING ({schemas.KEYS[name]}, date_of_upload)""" for name, (parent, time) in FACT_COLUMNS.items())
+
+
 def create_only_copy(spark: SparkSession, tables_root: str, target: str | None = None) -> DataFrame:
     """Copy the catalogue to a new location; fail, leaving it as it was, if it exists."""
     target = target or f"{run_folder(spark, 'create_only_copy')}/product"
