@@ -56,6 +56,8 @@ JOBS: dict[str, Job] = {
     "customer_totals": reports.customer_totals,
     "customer_monthly_bill": reports.customer_monthly_bill,
     "customer_balance": reports.customer_balance,
+    "late_billing_adjustments": reports.late_billing_adjustments,
+    "tariff_advice": reports.tariff_advice,
     "revenue_by_product_month": reports.revenue_by_product_month,
     "daily_usage_summary": reports.daily_usage_summary,
     "active_subscriptions_on_date": reports.active_subscriptions_on_date,
@@ -110,9 +112,11 @@ JOBS: dict[str, Job] = {
     "peak_simultaneous_calls": reports.peak_simultaneous_calls,
     "customer_identity_groups": customers.customer_identity_groups,
     "customer_retention": customers.customer_retention,
+    "call_influence": customers.call_influence,
     "clean_layer_restore": layers.clean_layer_restore,
     "raw_fact_history": layers.raw_fact_history,
     "clean_layer_lifecycle": lifecycle.clean_layer_lifecycle,
+    "quarantine_replay": lifecycle.quarantine_replay,
     "landing_csv_ingest": deliveries.landing_csv_ingest,
     "catalogue_file_load": catalogue_files.catalogue_file_load,
     "arrival_counts_stream": monitor.arrival_counts_stream,
@@ -161,6 +165,8 @@ REFERENCE_SQL: dict[str, str] = {
     "customer_totals": reports.CUSTOMER_TOTALS_SQL,
     "customer_monthly_bill": reports.CUSTOMER_MONTHLY_BILL_SQL,
     "customer_balance": reports.CUSTOMER_BALANCE_SQL,
+    "late_billing_adjustments": reports.LATE_BILLING_ADJUSTMENTS_SQL,
+    "tariff_advice": reports.TARIFF_ADVICE_SQL,
     "revenue_by_product_month": reports.REVENUE_BY_PRODUCT_MONTH_SQL,
     "daily_usage_summary": reports.DAILY_USAGE_SUMMARY_SQL,
     "active_subscriptions_on_date": reports.ACTIVE_SUBSCRIPTIONS_ON_DATE_SQL,
@@ -214,5 +220,6 @@ REFERENCE_SQL: dict[str, str] = {
     "clean_layer_restore": layers.CLEAN_LAYER_RESTORE_SQL,
     "raw_fact_history": layers.RAW_FACT_HISTORY_SQL,
     "clean_layer_lifecycle": lifecycle.CLEAN_LAYER_LIFECYCLE_SQL,
+    "quarantine_replay": lifecycle.QUARANTINE_REPLAY_SQL,
     "arrival_counts_stream": monitor.ARRIVAL_COUNTS_STREAM_SQL,
 }

@@ -16,10 +16,9 @@ Plan shape, chosen for scale:
   built once and joined to usage and charges on the same key, so usage,
   dimension and charges are hash-partitioned once on the subscription key;
 * the outer join is split into an inner join (rows with usage) and an anti
-  join (charges without usage).  Adaptive execution can split a hot
-  subscription's partition on either side of an inner join, which it
-  cannot do for the non-preserved side of an outer join, so one
-  subscription holding a large share of all usage is spread over many tasks.
+  join (charges without usage);
+* the inner join is spread by the rows that come out, usage times charges,
+  so a subscription with much of both is shared by many tasks.
 """
 
 from __future__ import annotations
@@ -28,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billwise.operators.arrivals import earliest_arrival
+from billwise.operators.fanout import join_in_cells, pair_counts
 from billwise.operators.layers import latest_snapshot
 from billwise.plans.common_sql import FIRST_CHARGES, FIRST_EVENTS, with_ctes
 from billwise.session import mart_folder
@@ -44,8 +44,13 @@ COMPACT_COLUMNS = [c for c in DASHBOARD_COLUMNS if c not in ("age", "geo")]
 
 
 def dashboard(customer: DataFrame, product_instance: DataFrame, product: DataFrame,
-              events: DataFrame, charges: DataFrame) -> DataFrame:
-    """Build the dashboard rows from deduplicated usage and charges."""
+              events: DataFrame, charges: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+    """Build the dashboard rows from deduplicated usage and charges.
+
+    ``counts`` says how much usage and how many charges each subscription has, if that is cheaper to know than by counting here.
+    """
+    sub = "product_instance_id_fk"
+    counts = pair_counts(charges, sub, events, sub) if counts is None else counts
     pi = product_instance.select("product_instance_id_pk", "customer_id_fk", "product_id_fk")
     cust = customer.select(*CUSTOMER_COLUMNS)
     cat = product.select(*PRODUCT_COLUMNS)
@@ -53,12 +58,12 @@ def dashboard(customer: DataFrame, product_instance: DataFrame, product: DataFra
             .join(cat, pi["product_id_fk"] == cat["product_id"], "left")
             .drop("customer_id_fk", "product_id_fk"))
     usage = events.select(
-        F.col("product_instance_id_fk").alias("_usage_sub"), "direction", "event_type",
+        F.col("product_instance_id_fk").alias("_usage_sub"), F.col("event_id_pk").alias("_event"), "direction", "event_type",
         "calling_msisdn", F.col("date_costed_event").alias("event_date"))
     with_usage = usage.join(subs, usage["_usage_sub"] == subs["product_instance_id_pk"], "inner")
-    ch = charges.select(F.col("product_instance_id_fk").alias("_charge_sub"),
+    ch = charges.select(F.col("product_instance_id_fk").alias("_charge_sub"), F.col("charge_id_pk").alias("_charge"),
                         F.col("date_charge").alias("charge_date"))
-    matched = ch.join(with_usage, ch["_charge_sub"] == with_usage["_usage_sub"], "inner")
+    matched = join_in_cells(ch, "_charge_sub", "_charge", with_usage, "_usage_sub", "_event", counts)
     # Only keys are needed to tell which subscriptions have usage.
     used_subs = usage.select("_usage_sub").join(pi, F.col("_usage_sub") == pi["product_instance_id_pk"], "left_semi").distinct()
     unmatched = ch.join(used_subs, ch["_charge_sub"] == used_subs["_usage_sub"], "left_anti")
@@ -71,7 +76,9 @@ def dashboard(customer: DataFrame, product_instance: DataFrame, product: DataFra
 def _dashboard_inputs(t: Tables, customer: DataFrame) -> DataFrame:
     return dashboard(customer, t.product_instance, t.product,
                      earliest_arrival(t.costed_event, "event_id_pk"),
-                     earliest_arrival(t.charge, "charge_id_pk"))
+                     earliest_arrival(t.charge, "charge_id_pk"),
+                     # Repeated arrivals may count here: only the spread over tasks depends on it.
+                     pair_counts(t.charge, "product_instance_id_fk", t.costed_event, "product_instance_id_fk"))
 
 
 def write_mart(rows: DataFrame, target: str) -> None:

@@ -6,13 +6,17 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from billwise import schemas
 from billwise.operators import increments as inc
+from billwise.operators import rating
 from billwise.operators.layers import union_all
 from billwise.plans import deliveries, layers, loads
 from billwise.plans.common_sql import with_ctes
 from billwise.session import run_folder
+from billwise.sources.files import replace_partitioned
+from billwise.sources.scratch import stored
 from billwise.sources.tables import Tables
 
 DEFAULT_CUTOVER = dt.datetime(2021, 7, 1)
@@ -99,3 +103,99 @@ CLEAN_LAYER_LIFECYCLE_SQL = with_ctes(
       for n, cost in _COST_SQL.items()],
     """SELECT 'payment', (SELECT count(*) FROM payment_ok), (SELECT count(*) FROM payment_later),
   (SELECT coalesce(sum(amount), 0) FROM (SELECT * FROM payment_ok UNION ALL SELECT * FROM payment_later))"""])
+
+
+# For every table that has parents: its foreign keys with the parent's table and key; the first one is reported.
+_PARENTS = {
+    "product_instance": [("customer_id_fk", "subscriber", "customer_id"), ("product_id_fk", "product", "product_id")],
+    "costed_event": [("product_instance_id_fk", "product_instance", "product_instance_id_pk")],
+    "charge": [("product_instance_id_fk", "product_instance", "product_instance_id_pk")],
+    "payment": [("customer_id_fk", "subscriber", "customer_id")],
+}
+# The first fill names the columns without a parent, an hourly load the kind of parent.
+_ONLY_ORPHANED = r"^(orphan:\w+(,orphan:\w+)*|unknown (subscription|customer))$"
+
+
+def _complete(spark: SparkSession, name: str, released: DataFrame, clean: str) -> DataFrame:
+    """Released rows with what the clean table adds: the cost of usage and charges, and each charge's number."""
+    if name not in ("costed_event", "charge"):
+        return released
+    subscriptions, products = (inc.clean_table(spark, clean, n) for n in ("product_instance", "product"))
+    if name == "costed_event":
+        return rating.rate_usage(released.drop("cost"), subscriptions, products).drop("product_id")
+    return rating.price_charges(released.drop("cost", "event_type", "charge_counter"), subscriptions, products).drop("product_id")
+
+
+def _renumber_charges(spark: SparkSession, released: DataFrame, clean: str, work: str) -> None:
+    """Number all charges of the subscriptions that gain some, and rewrite only the batches that hold such charges."""
+    charges = inc.clean_table(spark, clean, "charge")
+    gaining = released.select(F.col("product_instance_id_fk").alias("_gains")).distinct()
+    theirs = charges.join(gaining, F.col("product_instance_id_fk") == F.col("_gains"), "left_semi")
+    numbers = rating.charge_counter(theirs.drop("charge_counter")).select(F.col("charge_id_pk").alias("_id"), F.col("charge_counter").alias("_n"))
+    batches = theirs.select(F.col(inc.BATCH).alias("_batch")).distinct()
+    rewritten = (charges.join(batches, F.col(inc.BATCH) == F.col("_batch"), "left_semi")
+                 .join(numbers, F.col("charge_id_pk") == F.col("_id"), "left")
+                 .withColumn("charge_counter", F.coalesce("_n", "charge_counter")).drop("_id", "_n"))
+    (stored(rewritten, f"{work}/renumbered").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(inc.BATCH).parquet(f"{clean}/charge"))
+
+
+def replay_quarantine(spark: SparkSession, layer_root: str) -> DataFrame:
+    """Store quarantined rows whose parents have been stored since, and take them out of the quarantine.
+
+    Only rows that were rejected for a missing parent alone are tried, subscriptions before the facts that need them.  Returns
+    each row tried: ``table_name``, ``row_key``, ``parent_key`` and ``released``.  A run that was cut short can be repeated: a row that
+    it had stored already only leaves the quarantine.
+    """
+    clean, work, label, tried_rows = f"{layer_root}/clean", run_folder(spark, "quarantine-replay"), inc.new_label("replay"), []
+    for name, parents in _PARENTS.items():
+        key, quarantine = schemas.KEYS[name], f"{layer_root}/quarantine/{name}"
+        kept = inc.read_stored(spark, quarantine, T.StructType([*schemas.CLEAN[name].fields, T.StructField("reason", T.StringType())]))
+        judged = kept.withColumn("tried", F.col("reason").rlike(_ONLY_ORPHANED))
+        found = F.col("tried")
+        for column, parent, parent_key in parents:
+            known = inc.clean_table(spark, clean, parent).select(F.col(parent_key).alias(f"_{column}")).distinct()
+            judged = judged.join(known, F.col(column) == F.col(f"_{column}"), "left")
+            found = found & F.col(f"_{column}").isNotNull()
+        judged = stored(judged.select(*kept.columns, "tried", found.alias("released")), f"{work}/{name}")
+        tried_rows.append(judged.where("tried").select(F.lit(name).alias("table_name"), F.col(key).alias("row_key"),
+                                                       F.col(parents[0][0]).alias("parent_key"), "released"))
+        released = judged.where("released").drop("tried", "released", "reason", inc.BATCH)
+        if released.isEmpty():
+            continue
+        fresh = inc.unseen(released, key, inc.clean_table(spark, clean, name), label)
+        inc.write_batch(stored(_complete(spark, name, fresh, clean), f"{work}/{name}-released"), f"{clean}/{name}", label)
+        if name == "charge":
+            _renumber_charges(spark, released, clean, work)
+        replace_partitioned(judged.where("NOT released").drop("tried", "released"), quarantine, [inc.BATCH])
+    return union_all(tried_rows)
+
+
+def quarantine_replay(spark: SparkSession, tables_root: str, layer_root: str | None = None) -> DataFrame:
+    """Fill a clean layer, deliver further customers to it, and try again what had been waiting for them."""
+    layer_root = layer_root or run_folder(spark, "quarantine_replay")
+    layers.clean_layer_bootstrap(spark, tables_root, layer_root)
+    deliver_customers(spark, tables_root, layer_root)
+    return replay_quarantine(spark, layer_root)
+
+
+def _tried_sql(name: str, released: str) -> str:
+    key = schemas.KEYS[name]
+    whole = " AND ".join(f"{c} IS NOT NULL" for c in schemas.REQUIRED[name])
+    return f"""{name}_tried AS (
+  SELECT *, {released} AS released FROM {name}_rows WHERE {whole} AND {key} NOT IN (SELECT {key} FROM {name}_ok)
+  QUALIFY count(*) OVER (PARTITION BY {key}) = 1)"""
+
+
+_SUBSCRIPTION_NOW_KNOWN = "product_instance_id_fk IN (SELECT product_instance_id_pk FROM product_instance_tried WHERE released)"
+
+QUARANTINE_REPLAY_SQL = with_ctes(
+    *layers.accepted_rows_sql(),
+    "subscriber_later AS (" + deliveries.SUBSCRIBER_FILE_INGEST_SQL.replace("FROM subscriber)", "FROM subscriber_ok)") + ")",
+    "customers AS (SELECT customer_id FROM subscriber_ok UNION ALL SELECT customer_id FROM subscriber_later)",
+    _tried_sql("product_instance", "customer_id_fk IN (SELECT customer_id FROM customers) AND product_id_fk IN (SELECT product_id FROM product_ok)"),
+    _tried_sql("costed_event", _SUBSCRIPTION_NOW_KNOWN), _tried_sql("charge", _SUBSCRIPTION_NOW_KNOWN),
+    _tried_sql("payment", "customer_id_fk IN (SELECT customer_id FROM customers)"),
+) + "\nUNION ALL ".join(
+    f"SELECT '{n}' AS table_name, {schemas.KEYS[n]} AS row_key, {parents[0][0]} AS parent_key, released FROM {n}_tried"
+    for n, parents in _PARENTS.items())

@@ -166,6 +166,95 @@ JOIN subscriber s ON pi.customer_id_fk = s.customer_id
 GROUP BY s.customer_id, i.month"""
 
 
+def late_billing_adjustments(spark: SparkSession, tables_root: str, close_days: int = 0) -> DataFrame:
+    """Monthly bills that changed after their month was closed, because usage or charges arrived late, and by how much.
+
+    A month closes ``close_days`` days after the first day of the next one.  The first arrival of an event or charge decides
+    whether it was in time.
+    """
+    t = Tables(spark, tables_root)
+
+    def late(happened: str) -> F.Column:
+        close = F.date_add(F.add_months(_month(happened), 1), close_days).cast("timestamp_ntz")
+        return (F.col("received_at") > close).alias("late")
+
+    usage = _usage_per_subscription(t, first_events(t).where(F.col("date_costed_event").isNotNull()),
+                                    _month("date_costed_event").alias("month"), late("date_costed_event"))
+    charges = (rating.price_charges(first_charges(t), t.product_instance, t.product).where(F.col("date_charge").isNotNull())
+               .groupBy(F.col("product_instance_id_fk").alias("sub"), _month("date_charge").alias("month"), late("date_charge"))
+               .agg(F.count(F.lit(1)).alias("items"), _money_sum("cost").alias("cost")))
+    items = usage.select("sub", "month", "late", F.col("events").alias("items"), F.col("usage_cost").alias("cost")).unionByName(charges)
+    return (_owned(items, t).groupBy("customer_id", "month")
+            .agg(F.coalesce(F.sum(F.when(F.col("late"), F.col("items"))), F.lit(0)).alias("late_items"),
+                 F.coalesce(F.sum(F.when(~F.col("late"), F.col("cost"))), _zero()).cast(TOTAL).alias("closed_cost"),
+                 F.coalesce(F.sum(F.when(F.col("late"), F.col("cost"))), _zero()).cast(TOTAL).alias("late_cost"))
+            .where("late_items > 0"))
+
+
+LATE_BILLING_ADJUSTMENTS_SQL = with_ctes(FIRST_EVENTS, RATED_EVENTS, FIRST_CHARGES, PRICED_CHARGES) + """
+, items AS (
+  SELECT product_instance_id_fk AS sub, date_costed_event AS day, received_at, cost FROM rated_events WHERE date_costed_event IS NOT NULL
+  UNION ALL SELECT product_instance_id_fk, date_charge, received_at, cost FROM priced_charges WHERE date_charge IS NOT NULL),
+judged AS (SELECT *, received_at > date_trunc('month', day) + INTERVAL 1 MONTH AS late FROM items)
+SELECT s.customer_id, date_trunc('month', i.day)::DATE AS month, count(*) FILTER (WHERE late) AS late_items,
+  CAST(coalesce(sum(cost) FILTER (WHERE NOT late), 0) AS DECIMAL(38,4)) AS closed_cost,
+  CAST(coalesce(sum(cost) FILTER (WHERE late), 0) AS DECIMAL(38,4)) AS late_cost
+FROM judged i JOIN product_instance pi ON i.sub = pi.product_instance_id_pk JOIN subscriber s ON pi.customer_id_fk = s.customer_id
+GROUP BY 1, 2 HAVING count(*) FILTER (WHERE late) > 0"""
+
+
+def tariff_advice(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Each tariff subscription's real usage priced under every tariff, with the cheapest one.
+
+    Usage is summed up per subscription first.  The tariffs, a few rows of the catalogue, then go along as one array.
+    """
+    t = Tables(spark, tables_root)
+    measure = (F.when(F.col("event_type") == "call", F.col("duration")).when(F.col("event_type") == "sms", F.col("number_of_sms"))
+               .when(F.col("event_type") == "data", F.col("number_of_data")))
+    events = first_events(t).where(F.col("date_costed_event").isNotNull() & measure.isNotNull())
+    usage = (_measured_usage(events, _month("date_costed_event").alias("month")).groupBy("sub")
+             .agg(F.count(F.lit(1)).alias("months"), *[F.sum(kind).cast("decimal(15,0)").alias(kind) for kind in RATE_COLUMNS]))
+    tariffs = t.product.where("product_type = 'Tariff'").select("product_id", "price", *RATE_COLUMNS.values())
+
+    def cost(tariff: F.Column) -> F.Column:
+        """NULL without a price, or without a rate for something that was used."""
+        used = [F.when(F.col(kind).isNull(), _zero()).otherwise(F.col(kind) * tariff[rate]) for kind, rate in RATE_COLUMNS.items()]
+        return sum(used, tariff["price"] * F.col("months").cast("decimal(9,0)")).cast(TOTAL)
+
+    offers = tariffs.agg(F.collect_list(F.struct(*tariffs.columns))).scalar()
+    priced = F.transform("offers", lambda x: F.struct(cost(x).alias("cost"), x["product_id"].alias("product_id")))
+    best = F.array_min(F.filter(priced, lambda x: x["cost"].isNotNull()))
+    subs = t.product_instance.select("product_instance_id_pk", "product_id_fk")
+    own = tariffs.select(F.col("product_id"), F.struct(*tariffs.columns).alias("own"))
+    return (usage.join(subs, usage["sub"] == subs["product_instance_id_pk"]).join(own, F.col("product_id_fk") == own["product_id"])
+            .withColumn("offers", offers)
+            .select("product_instance_id_pk", "months", "product_id", cost(F.col("own")).alias("current_cost"), best.alias("best"))
+            .select("product_instance_id_pk", "months", "product_id", "current_cost", F.col("best.product_id").alias("best_product_id"),
+                    F.col("best.cost").alias("best_cost")))
+
+
+TARIFF_ADVICE_SQL = with_ctes(FIRST_EVENTS) + """
+, used AS (
+  SELECT product_instance_id_fk AS sub, event_type AS kind, date_trunc('month', date_costed_event) AS month,
+    CASE event_type WHEN 'call' THEN CAST(trunc(duration / 60) AS INTEGER) + 1
+      WHEN 'sms' THEN number_of_sms WHEN 'data' THEN number_of_data END AS n
+  FROM first_events WHERE date_costed_event IS NOT NULL),
+months AS (SELECT sub, count(DISTINCT month) AS months FROM used WHERE n IS NOT NULL GROUP BY sub),
+sums AS (SELECT sub, kind, sum(n) AS n FROM used WHERE n IS NOT NULL GROUP BY sub, kind),
+offers AS (
+  SELECT m.sub, m.months, t.product_id, CASE WHEN bool_and(t.price IS NOT NULL AND r.rate IS NOT NULL)
+    THEN CAST(any_value(t.price) * m.months + sum(s.n * r.rate) AS DECIMAL(38,4)) END AS cost
+  FROM months m JOIN sums s ON m.sub = s.sub CROSS JOIN (SELECT * FROM product WHERE product_type = 'Tariff') t
+  JOIN (SELECT product_id, unnest(['call', 'sms', 'data']) AS kind, unnest([cost_for_call, cost_for_sms, cost_for_data]) AS rate FROM product) r
+    ON r.product_id = t.product_id AND r.kind = s.kind
+  GROUP BY m.sub, m.months, t.product_id),
+best AS (SELECT sub, product_id, cost FROM offers WHERE cost IS NOT NULL
+         QUALIFY row_number() OVER (PARTITION BY sub ORDER BY cost, product_id) = 1)
+SELECT pi.product_instance_id_pk, o.months, o.product_id, o.cost AS current_cost, b.product_id AS best_product_id, b.cost AS best_cost
+FROM product_instance pi JOIN offers o ON o.sub = pi.product_instance_id_pk AND o.product_id = pi.product_id_fk
+LEFT JOIN best b ON b.sub = o.sub"""
+
+
 def customer_balance(spark: SparkSession, tables_root: str) -> DataFrame:
     """Per customer: everything billed minus everything paid over the whole history."""
     totals = customer_totals(spark, tables_root)

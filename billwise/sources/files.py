@@ -17,15 +17,25 @@ _CSV_TEXT_OPTIONS = {
 
 
 def csv_scan(spark: SparkSession, path: str | list[str], schema: T.StructType,
-             header: bool = True) -> DataFrame:
+             header: bool = True, bad_line: str | None = None) -> DataFrame:
     """Read delivered CSV files with a declared schema.
 
     Header names are matched to the schema without regard to case, so a
     file headed ``Price`` fills ``price``; values such as ``+14165550123``
     or ``' physical'`` stay text exactly as written.
+
+    ``bad_line`` names a column for the whole text of each line that does not
+    fit: too few or too many values, or one that is not of its column's type.
+    It is NULL for all other lines.  Without it such lines are filled up with
+    NULLs or cut.
     """
+    if bad_line:
+        schema = T.StructType([*schema.fields, T.StructField(bad_line, T.StringType())])
     reader = (spark.read.options(**_CSV_TEXT_OPTIONS).option("header", str(header).lower())
               .option("enforceSchema", "false").option("mode", "PERMISSIVE").schema(schema))
+    if bad_line:
+        # A pruned read never sees how many values a line has.
+        reader = reader.option("columnNameOfCorruptRecord", bad_line).option("columnPruning", "false")
     return reader.csv(path)
 
 
@@ -38,16 +48,16 @@ def landing_scan(spark: SparkSession, root: str, file_name: str, schema: T.Struc
     """Find delivered files called ``file_name`` anywhere under ``root`` and read the newest.
 
     The newest is the latest modification time, ties broken by the larger
-    path.  The chosen file's rows carry its path in ``source_file``.
+    path.  It is chosen from the listing alone, so no other file is opened.
+    Its rows carry its path in ``source_file``; without such a file there are
+    no rows.
     """
-    found = (spark.read.options(**_CSV_TEXT_OPTIONS).schema(schema)
-             .option("recursiveFileLookup", "true").option("pathGlobFilter", file_name)
-             .csv(root)
-             .select("*", F.col("_metadata.file_path").alias("source_file"),
-                     F.col("_metadata.file_modification_time").alias("_modified")))
-    newest = (found.select("source_file", "_modified").distinct()
-              .agg(F.max_by("source_file", F.struct("_modified", "source_file")).alias("_pick")))
-    return found.join(newest, found["source_file"] == newest["_pick"], "left_semi").drop("_modified")
+    listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", file_name)
+               .load(root).select("path", "modificationTime"))
+    newest = listing.agg(F.max_by("path", F.struct("modificationTime", "path"))).first()[0]
+    if newest is None:
+        return spark.createDataFrame([], T.StructType([*schema.fields, T.StructField("source_file", T.StringType())]))
+    return csv_scan(spark, newest, schema).select("*", F.col("_metadata.file_path").alias("source_file"))
 
 
 def csv_sink(df: DataFrame, path: str) -> None:

@@ -114,3 +114,28 @@ def test_csv_deliveries_are_loaded_once(spark, tmp_path):
         assert rows == {(1, "Doe, Jr", None), (2, "Roe", None)}
     rejected = {(r.file_name, r.line_no) for r in spark.read.parquet(f"{layer}/quarantine/subscriber").collect()}
     assert rejected == {("in/1/subscribers_1.csv", 2), ("in/1/subscribers_1.csv", 3)}
+
+
+def test_items_that_arrive_at_the_close_are_in_time(spark, tmp_path):
+    charge = lambda i, at, received: {"charge_id_pk": i, "product_instance_id_fk": 1, "date_charge": ts(at), "received_at": ts(received)}
+    root = write_tables(spark, tmp_path, {
+        "subscriber": _subscribers((1, None, None)), "product": [{"product_id": 1, "product_name": "A", "price": money("3.0000")}],
+        "product_instance": [{"product_instance_id_pk": 1, "customer_id_fk": 1, "product_id_fk": 1}],
+        "charge": [charge(1, "2021-01-31T23:00", "2021-02-01"), charge(2, "2021-01-05", "2021-02-01T00:00:01"),
+                   charge(1, "2021-01-31T23:00", "2021-03-01"), charge(3, "2021-02-05", "2021-02-06")]})
+    late = lambda days: [tuple(r) for r in reports.late_billing_adjustments(spark, root, days).collect()]
+    assert late(0) == [(1, d("2021-01-01"), 1, money("3.0000"), money("3.0000"))] and late(1) == []
+
+
+def test_tariffs_without_a_needed_rate_are_out(spark, tmp_path):
+    tariff = lambda i, price, call, kind="Tariff": {"product_id": i, "product_name": "T", "product_type": kind, "price": price and money(price),
+                                                    "cost_for_call": call and money(call)}
+    call = lambda i, sub, at: {"event_id_pk": i, "product_instance_id_fk": sub, "event_type": "call", "duration": 59,
+                               "date_costed_event": ts(at), "received_at": ts("2021-09-01")}
+    root = write_tables(spark, tmp_path, {
+        "product": [tariff(1, "10.0000", "1.0000"), tariff(2, "1.0000", None), tariff(4, "5.0000", "2.0000"), tariff(3, "5.0000", "2.0000"),
+                    tariff(5, None, "0.0000"), tariff(6, "0.0000", "0.0000", "addon")],
+        "product_instance": [{"product_instance_id_pk": i, "customer_id_fk": 1, "product_id_fk": i} for i in (1, 2, 6)],
+        "costed_event": [call(1, 1, "2021-01-01"), call(2, 1, "2021-02-01"), call(3, 2, "2021-01-01"), call(4, 6, "2021-01-01")]})
+    rows = sorted(tuple(r) for r in reports.tariff_advice(spark, root).collect())
+    assert rows == [(1, 2, 1, money("22.0000"), 3, money("14.0000")), (2, 1, 2, None, 3, money("7.0000"))]

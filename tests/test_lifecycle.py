@@ -71,3 +71,18 @@ def test_small_batches_skip_stored_row_groups(spark, tmp_path):
     read = [leaves.apply(i).metrics().apply("numOutputRows").value() for i in range(leaves.size())]
     assert max(read) <= 10_000  # of 100,000
     assert {r.event_id_pk for r in inc.new_arrivals(batch, "event_id_pk", spark.read.parquet(str(tmp_path / "stored")), "load-2").collect()} == {100_005}
+
+
+def test_quarantined_rows_are_released_once(spark, data_dir, tmp_path):
+    layer = str(tmp_path / "layer")
+    tried = lifecycle.quarantine_replay(spark, f"{data_dir}/sf0.01", layer).collect()
+    released = {name: {r.row_key for r in tried if r.released and r.table_name == name} for name in schemas.CLEAN_TABLES}
+    stored = _ids(spark, layer)
+    assert released["product_instance"] and all(released[name] <= stored[name] for name in released)
+    waiting = {(r.table_name, r.row_key) for r in tried if not r.released}
+    again = lifecycle.replay_quarantine(spark, layer).collect()
+    assert {(r.table_name, r.row_key) for r in again} == waiting and not any(r.released for r in again)
+    assert _ids(spark, layer) == stored
+    charges = inc.clean_table(spark, f"{layer}/clean", "charge").groupBy("product_instance_id_fk").agg(
+        F.count("*").alias("n"), F.max("charge_counter").alias("last"), F.count_distinct("charge_counter").alias("numbers"))
+    assert charges.where("n <> last OR n <> numbers").isEmpty()

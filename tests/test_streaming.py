@@ -231,3 +231,9 @@ def test_csv_file_drop_ingests_each_file_name_once(spark, tmp_path):
     assert sorted(got) == [5, 8]                     # 6 twice in one file, 1 already stored, 7 skipped
     assert got[5].first_name == "Al" and got[8].first_name == " Fa "
     assert got[5].data_of_birth == d("1991-04-03")
+    # Made-up lines that are too short and too long: no value of theirs counts, and their text is kept.
+    (landing / "d2" / "cut.csv").write_text(header + "\n9,Gil\n" + ",".join(["10"] * (len(schemas.SUBSCRIBER_COLUMNS) + 1)) + "\n")
+    run()
+    assert {r.customer_id for r in deliveries.stored_deliveries(spark, layer).collect()} == {5, 8}
+    kept = spark.read.option("mergeSchema", "true").parquet(f"{layer}/quarantine/subscriber").where("file_name = 'cut.csv'").collect()
+    assert sorted(r.bad_line[:5] for r in kept) == ["10,10", "9,Gil"]
