@@ -10,6 +10,7 @@ reader goes through the files in sequence and can resume anywhere.
 from __future__ import annotations
 
 import base64
+import re
 import sys
 import uuid
 from array import array
@@ -33,6 +34,8 @@ from billwise.sources.scratch import stored
 # The split pattern that the byte-level vocabularies of this size were made with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 TOKEN_TYPE = np.dtype("<u2")
+# The tokenizer cannot match a run of white space of several hundred thousand characters.
+_LONG_GAP = re.compile(r"(\s{5000})")
 
 
 class Tokenizer:
@@ -44,8 +47,12 @@ class Tokenizer:
         self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, text: str) -> bytes:
-        """The text's token ids as two-byte numbers."""
-        ids = array("H", self.encoding.encode_ordinary(text))
+        """The text's token ids as two-byte numbers.
+
+        White space is encoded 5,000 characters at a time where a run is that long; it still decodes to the same text.
+        """
+        parts = _LONG_GAP.split(text) if len(text) >= 5000 else [text]
+        ids = array("H", [i for part in parts if part for i in self.encoding.encode_ordinary(part)])
         if sys.byteorder == "big":
             ids.byteswap()
         return ids.tobytes()

@@ -317,3 +317,11 @@ def test_registered_verdicts_follow_their_rules(spark, odd_rows, tmp_path):
         return (doc_id, len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text or "")), len(lines) - len(set(lines)), len(repeated),
                 len(words) < 20 or 100 * len(repeated) > 30 * len(words))
     assert Counter(tuple(r)[:7] for r in found) == Counter(expected(i, t) for i, t, _ in rows)
+
+
+def test_very_long_runs_of_white_space_can_be_encoded():
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    tokenizer = materialisation.Tokenizer(open(ranks, "rb").read())
+    for text in ("a" + " " * 2_000_000 + "b", "\n" * 5000, " " * 4999 + "c\t" * 3000):
+        ids = np.frombuffer(tokenizer.encode(text), materialisation.TOKEN_TYPE)
+        assert tokenizer.encoding.decode(ids.tolist()) == text
