@@ -52,7 +52,9 @@ class Tokenizer:
         White space is encoded 5,000 characters at a time where a run is that long; it still decodes to the same text.
         """
         parts = _LONG_GAP.split(text) if len(text) >= 5000 else [text]
-        ids = array("H", [i for part in parts if part for i in self.encoding.encode_ordinary(part)])
+        ids = array("H")
+        for part in parts:
+            ids.extend(array("H", self.encoding.encode_ordinary(part)))
         if sys.byteorder == "big":
             ids.byteswap()
         return ids.tobytes()
