@@ -13,8 +13,8 @@ charge never appears.
 Plan shape, chosen for scale:
 
 * the subscription dimension (subscriptions + customer + catalogue) is
-  built once and joined to usage and charges on the same key, so usage,
-  dimension and charges are hash-partitioned once on the subscription key;
+  built once and joined to the charges, which are far fewer than the usage,
+  so usage is never gathered by subscription: a busy one would fill a task;
 * the outer join is split into an inner join (rows with usage) and an anti
   join (charges without usage);
 * the inner join is spread by the rows that come out, usage times charges,
@@ -60,14 +60,14 @@ def dashboard(customer: DataFrame, product_instance: DataFrame, product: DataFra
     usage = events.select(
         F.col("product_instance_id_fk").alias("_usage_sub"), F.col("event_id_pk").alias("_event"), "direction", "event_type",
         "calling_msisdn", F.col("date_costed_event").alias("event_date"))
-    with_usage = usage.join(subs, usage["_usage_sub"] == subs["product_instance_id_pk"], "inner")
     ch = charges.select(F.col("product_instance_id_fk").alias("_charge_sub"), F.col("charge_id_pk").alias("_charge"),
                         F.col("date_charge").alias("charge_date"))
-    matched = join_in_cells(ch, "_charge_sub", "_charge", with_usage, "_usage_sub", "_event", counts)
+    described = ch.join(subs, ch["_charge_sub"] == subs["product_instance_id_pk"], "inner")
+    matched = join_in_cells(described, "_charge_sub", "_charge", usage, "_usage_sub", "_event", counts)
     # Only keys are needed to tell which subscriptions have usage.
     used_subs = usage.select("_usage_sub").join(pi, F.col("_usage_sub") == pi["product_instance_id_pk"], "left_semi").distinct()
     unmatched = ch.join(used_subs, ch["_charge_sub"] == used_subs["_usage_sub"], "left_anti")
-    typed_nulls = {c: F.lit(None).cast(with_usage.schema[c].dataType).alias(c)
+    typed_nulls = {c: F.lit(None).cast(matched.schema[c].dataType).alias(c)
                    for c in DASHBOARD_COLUMNS if c != "charge_date"}
     return (matched.select(*DASHBOARD_COLUMNS)
             .unionByName(unmatched.select(*[typed_nulls.get(c, F.col(c)) for c in DASHBOARD_COLUMNS])))
