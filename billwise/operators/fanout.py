@@ -25,12 +25,14 @@ def join_in_cells(left: DataFrame, left_key: str, left_id: str, right: DataFrame
     Keys below ``side`` rows on both sides are one cell.  The number of tasks follows from ``counts`` (see :func:`pair_counts`), which
     may be too high or too low without changing the result.
     """
-    counts = stored(counts, f"{run_folder(left.sparkSession, 'pair-counts')}/counts")
+    folder = run_folder(left.sparkSession, "pair-counts")
+    counts = stored(counts, f"{folder}/counts")
     total = counts.agg(F.sum(F.col("left_rows").cast("double") * F.col("right_rows"))).first()[0] or 0
     tasks = min(int(total // rows_per_task) + 1, 100_000)
-    parts = (counts.where((F.col("left_rows") > side) | (F.col("right_rows") > side))
-             .select(F.col("key").alias("_hot"), F.ceil(F.col("left_rows") / side).alias("_left_parts"),
-                     F.ceil(F.col("right_rows") / side).alias("_right_parts")))
+    # Stored, so that Spark knows how few keys these are and does not shuffle both sides by key to look them up.
+    parts = stored(counts.where((F.col("left_rows") > side) | (F.col("right_rows") > side))
+                   .select(F.col("key").alias("_hot"), F.ceil(F.col("left_rows") / side).alias("_left_parts"),
+                           F.ceil(F.col("right_rows") / side).alias("_right_parts")), f"{folder}/parts")
 
     def dealt(df: DataFrame, key: str, row_id: str, own: str, other: str) -> DataFrame:
         count = lambda name: F.coalesce(F.col(f"_{name}_parts"), F.lit(1))
