@@ -65,7 +65,7 @@ def dashboard(customer: DataFrame, product_instance: DataFrame, product: DataFra
     described = ch.join(subs, ch["_charge_sub"] == subs["product_instance_id_pk"], "inner")
     matched = join_in_cells(described, "_charge_sub", "_charge", usage, "_usage_sub", "_event", counts)
     # Only keys are needed to tell which subscriptions have usage.
-    used_subs = usage.select("_usage_sub").join(pi, F.col("_usage_sub") == pi["product_instance_id_pk"], "left_semi").distinct()
+    used_subs = usage.select("_usage_sub").distinct().join(pi, F.col("_usage_sub") == pi["product_instance_id_pk"], "left_semi")
     unmatched = ch.join(used_subs, ch["_charge_sub"] == used_subs["_usage_sub"], "left_anti")
     typed_nulls = {c: F.lit(None).cast(matched.schema[c].dataType).alias(c)
                    for c in DASHBOARD_COLUMNS if c != "charge_date"}
