@@ -8,6 +8,7 @@ from billwise.operators.fanout import join_in_cells, pair_counts
 from billwise.plans import dashboard
 from billwise.sources.scratch import setting
 from billwise.sources.tables import Tables
+from tests.conftest import write_tables
 
 
 def test_hot_pairs_are_spread_by_output(spark):
@@ -33,9 +34,9 @@ def test_result_does_not_depend_on_the_counts(spark):
         assert len(joined) == len(set(joined)) == 3 * 20 * 20
 
 
-def test_usage_is_not_gathered_by_subscription_before_it_is_spread(spark, data_dir, monkeypatch):
+def test_usage_is_not_gathered_by_subscription_before_it_is_spread(spark, tmp_path, monkeypatch):
     seen, join = [], dashboard.join_in_cells
     monkeypatch.setattr(dashboard, "join_in_cells", lambda *args: (seen.append(args[3]), join(*args))[1])
-    t = Tables(spark, f"{data_dir}/sf0.001")
+    t = Tables(spark, write_tables(spark, tmp_path, {}))
     dashboard.dashboard(t.subscriber, t.product_instance, t.product, t.costed_event, t.charge)
     assert "event_date" in seen[0].columns and "Join" not in seen[0]._jdf.queryExecution().optimizedPlan().toString()
