@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +19,7 @@ from billwise.plans.billing import first_charges, first_events, first_payments
 from billwise.plans.common_sql import FIRST_CHARGES, FIRST_EVENTS, FIRST_PAYMENTS, RATED_EVENTS, with_ctes
 from billwise.session import run_folder
 from billwise.sources import files
+from billwise.sources.scratch import small_tasks
 from billwise.sources.tables import Tables
 
 # Arrival boundaries that cut the feed into increments when a caller gives none.
@@ -97,51 +100,53 @@ def _quarantine(orphans: DataFrame, key: str, reason: str, path: str, batch_id:
     inc.write_batch(inc.unseen(orphans, key, kept, batch_id).withColumn("reason", F.lit(reason)), path, batch_id)
 
 
-# Each loader keeps the batch's new rows (earliest arrival per id, stored ids
-# removed) while it writes them to the quarantine and the clean table, so the
-# batch is deduplicated once.  Writing the clean table drops what was cached from
-# it, so that write comes last.
+@contextmanager
+def _new_rows(batch: DataFrame, key: str, stored: DataFrame, batch_id: int | str) -> Iterator[DataFrame]:
+    """The batch's new rows (earliest arrival per id, stored ids removed), kept while a loader writes them.
+
+    The batch is deduplicated once for the quarantine and the clean table.  Writing the clean table drops what was cached
+    from it, so that write comes last.
+    """
+    with small_tasks(batch.sparkSession):
+        fresh = inc.new_arrivals(batch, key, stored, batch_id).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            yield fresh
+        finally:
+            fresh.unpersist()
+
+
 def load_usage_batch(spark: SparkSession, batch: DataFrame, batch_id: int | str, product_instance: DataFrame,
                      product: DataFrame, clean: str, quarantine: str) -> None:
     """Rate one increment of usage and append its new ids to the clean table."""
     stored = inc.read_stored(spark, clean, schemas.CLEAN["costed_event"])
-    fresh = inc.new_arrivals(batch, "event_id_pk", stored, batch_id).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    with _new_rows(batch, "event_id_pk", stored, batch_id) as fresh:
         known, orphans = inc.split_orphans(fresh, "product_instance_id_fk", product_instance,
                                            "product_instance_id_pk")
         rated = rating.rate_usage(known, product_instance, product).drop("product_id")
         _quarantine(orphans, "event_id_pk", "unknown subscription", quarantine, batch_id)
         inc.write_batch(rated, clean, batch_id)
-    finally:
-        fresh.unpersist()
 
 
 def load_charge_batch(spark: SparkSession, batch: DataFrame, batch_id: int | str, product_instance: DataFrame,
                       product: DataFrame, clean: str, quarantine: str) -> None:
     """Price one increment of charges and append its new ids to the clean table."""
     stored = inc.read_stored(spark, clean, schemas.CLEAN["charge"])
-    fresh = inc.new_arrivals(batch, "charge_id_pk", stored, batch_id).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    with _new_rows(batch, "charge_id_pk", stored, batch_id) as fresh:
         known, orphans = inc.split_orphans(fresh, "product_instance_id_fk", product_instance,
                                            "product_instance_id_pk")
         priced = rating.price_charges(known, product_instance, product).drop("product_id")
         _quarantine(orphans, "charge_id_pk", "unknown subscription", quarantine, batch_id)
         inc.write_batch(priced, clean, batch_id)
-    finally:
-        fresh.unpersist()
 
 
 def load_payment_batch(spark: SparkSession, batch: DataFrame, batch_id: int | str, subscriber: DataFrame,
                        clean: str, quarantine: str) -> None:
     """Append one increment of payments, values unchanged, new ids only."""
     stored = inc.read_stored(spark, clean, schemas.CLEAN["payment"])
-    fresh = inc.new_arrivals(batch, "payment_id_pk", stored, batch_id).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    with _new_rows(batch, "payment_id_pk", stored, batch_id) as fresh:
         known, orphans = inc.split_orphans(fresh, "customer_id_fk", subscriber, "customer_id")
         _quarantine(orphans, "payment_id_pk", "unknown customer", quarantine, batch_id)
         inc.write_batch(known, clean, batch_id)
-    finally:
-        fresh.unpersist()
 
 
 USAGE_COLUMNS = [f.name for f in schemas.COSTED_EVENT.fields if f.name != schemas.ARRIVAL] + ["cost"]

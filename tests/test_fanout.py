@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from billwise.operators.fanout import join_in_cells, pair_counts
+from billwise.operators.increments import split_orphans
 from billwise.plans import dashboard
 from billwise.sources.scratch import setting
 from billwise.sources.tables import Tables
@@ -40,3 +41,14 @@ def test_usage_is_not_gathered_by_subscription_before_it_is_spread(spark, tmp_pa
     t = Tables(spark, write_tables(spark, tmp_path, {}))
     dashboard.dashboard(t.subscriber, t.product_instance, t.product, t.costed_event, t.charge)
     assert "event_date" in seen[0].columns and "Join" not in seen[0]._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_rows_of_a_busy_parent_are_not_gathered_to_find_orphans(spark):
+    parent = F.when(F.col("id") % 10 < 9, F.lit(1)).when(F.col("id") % 100 == 9, F.lit(None)).otherwise(F.col("id"))
+    rows = spark.range(0, 100_000, numPartitions=8).select("id", parent.alias("parent"))
+    parents = spark.range(1, 99_999).select(F.col("id").alias("key"))
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "20000"):
+        known, orphans = split_orphans(rows, "parent", parents, "key")
+        tasks = [r["count"] for r in known.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == 98_999 and max(tasks) < sum(tasks) / 4
+    assert orphans.count() == 1_001 and orphans.where("parent IS NOT NULL").collect() == [(99_999, 99_999)]
