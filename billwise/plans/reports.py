@@ -22,6 +22,8 @@ from billwise.plans.common_sql import (AGE_BAND_CASE, FIRST_CHARGES, FIRST_EVENT
                                        PRICED_CHARGES, RATED_EVENTS, with_ctes)
 from billwise.functions.billing import RATE_COLUMNS, billed_minutes
 from billwise.schemas import TOTAL
+from billwise.session import run_folder
+from billwise.sources.scratch import small_tasks, stored
 from billwise.sources.tables import Tables
 
 
@@ -294,7 +296,11 @@ FROM due WHERE paid - before < total_cost"""
 
 
 def rebill_historic_prices(spark: SparkSession, tables_root: str) -> DataFrame:
-    """Monthly bills at today's prices beside the same bills at the prices in force when usage and charges happened."""
+    """Monthly bills at today's prices beside the same bills at the prices in force when usage and charges happened.
+
+    Usage is summed up per subscription, month and upload of the prices, which leaves almost as many rows as there is usage.
+    So the bills are worked out in small tasks and stored.
+    """
     t = Tables(spark, tables_root)
     prices = {**RATE_COLUMNS, "charges": "price"}
 
@@ -312,6 +318,8 @@ def rebill_historic_prices(spark: SparkSession, tables_root: str) -> DataFrame:
               .join(then, (F.col("product_id_fk") == F.col("then_id")) & (F.col("upload") == F.col("_of")), "left"))
     totals = priced.groupBy("customer_id", "month").agg(
         *[F.sum(_cost({m: f"{side}_{c}" for m, c in prices.items()})).cast(TOTAL).alias(f"total_{side}") for side in ("now", "then")])
+    with small_tasks(spark):
+        totals = stored(totals, f"{run_folder(spark, 'rebill_historic_prices')}/totals")
     return totals.withColumn("difference", (F.col("total_now") - F.col("total_then")).cast(TOTAL))
 
 

@@ -58,6 +58,15 @@ def test_bills_at_the_prices_of_their_time(spark, tmp_path):
         "2020-05": (9, 1, 8), "2021-02": (18, 3, 15), "2021-03": (9, 0, 9), "2021-04": (9, 4, 5)}
 
 
+def test_bills_at_old_prices_are_worked_out_in_small_tasks(spark, tmp_path, monkeypatch):
+    size, seen, store = "spark.sql.adaptive.advisoryPartitionSizeInBytes", [], reports.stored
+    before = spark.conf.get(size)
+    monkeypatch.setattr(reports, "stored", lambda df, path: (seen.append(spark.conf.get(size)), store(df, path))[1])
+    bills = reports.rebill_historic_prices(spark, write_tables(spark, tmp_path, {}))
+    assert seen == ["16m"] and spark.conf.get(size) == before
+    assert "Join" not in bills._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_calls_in_progress_at_once(spark, tmp_path):
     call = lambda i, sub, at, seconds: {"event_id_pk": i, "product_instance_id_fk": sub, "event_type": "call", "duration": seconds,
                                         "date_costed_event": ts(at), "received_at": ts("2021-09-01")}
